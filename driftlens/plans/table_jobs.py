@@ -48,7 +48,8 @@ def masked_update(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = [
         (lab == "dark", "mean_intensity", F.col("mean_intensity") * F.lit(0.8)),
         (lab == "noisy", "contrast", F.col("contrast") + F.lit(15.0)),
-        (F.col("noise_level") > F.lit(4000.0), "noise_level", F.lit(4000.0)),
+        # NaN never satisfies the comparison (Spark orders NaN above every number).
+        ((F.col("noise_level") > F.lit(4000.0)) & ~F.isnan("noise_level"), "noise_level", F.lit(4000.0)),
     ]
     return prepare.masked_update(_frames(spark, data_dir), rules)
 
