@@ -23,7 +23,7 @@ from driftlens import FEATURES
 from driftlens.functions.columns import is_finite, normalize_label
 from driftlens.functions.stats import chi2_sf, ks_pvalue
 from driftlens.operators import ecdf
-from driftlens.sources.scratch import materialize
+from driftlens.sources.scratch import local_copy, materialize, merge_small
 
 KS_ALPHA = 0.05
 PSI_WARNING = 0.1
@@ -50,36 +50,40 @@ def _if_ok(value: Column) -> Column:
 class NumericComparison:
     """Shared per-value counts of the numeric features of two tables."""
 
-    def __init__(self, base: DataFrame, cur: DataFrame, features=FEATURES, ranges: int = 256, bins: int = 10):
+    def __init__(self, base: DataFrame, cur: DataFrame, features=FEATURES, per_range: int = 1_000_000,
+                 bins: int = 10):
         self.features = tuple(features)
-        self.ranges = ranges
+        self.per_range = per_range
         self.bins = bins
         self.counts = ecdf.all_value_counts(base, cur, self.features)
-        self.summary = ecdf.side_summary(self.counts, self.features).withColumn(
+        # One row per feature: evaluated once and kept as a local relation.
+        self.summary = local_copy(ecdf.side_summary(self.counts, self.features).withColumn(
             "status", _status(F.col("n"), F.col("m"))
-        )
-        self._ranked = None
+        ))
+        self.n_values = {r["feature"]: r["n_values"] for r in self.summary.select("feature", "n_values").collect()}
+        self._table = None
 
     def kept(self) -> DataFrame:
         return ecdf.kept(self.counts)
 
-    def ranked(self) -> DataFrame:
-        """KS statistic and Wasserstein distance per feature (materialised, tiny)."""
-        if self._ranked is None:
-            self._ranked = materialize(ecdf.ks_and_wasserstein(self.kept(), self.ranges))
-        return self._ranked
-
     def histogram(self) -> DataFrame:
         return ecdf.histogram(self.kept(), self.summary, self.bins)
 
-    def psi_table(self) -> DataFrame:
-        return ecdf.psi_from_histogram(self.histogram(), self.summary)
+    def table(self) -> DataFrame:
+        """One local row per feature with counts, spread, KS, Wasserstein and PSI."""
+        if self._table is None:
+            ranked = ecdf.ks_and_wasserstein(self.kept(), self.n_values, self.per_range)
+            psi = ecdf.psi_from_histogram(self.histogram(), self.summary)
+            self._table = merge_small([self.summary, ranked, psi], "feature")
+        return self._table
+
+    def ranked(self) -> DataFrame:
+        return self.table().select("feature", "ks_statistic", "wasserstein")
 
     def ks(self, alpha: float = KS_ALPHA) -> DataFrame:
-        s = self.summary.join(F.broadcast(self.ranked()), "feature", "left")
         d = _if_ok(F.col("ks_statistic"))
         p = _if_ok(ks_pvalue(F.col("ks_statistic"), F.col("n"), F.col("m")))
-        return s.select(
+        return self.table().select(
             "feature", "n", "m",
             d.alias("ks_statistic"),
             p.alias("p_value"),
@@ -88,8 +92,7 @@ class NumericComparison:
         )
 
     def psi(self) -> DataFrame:
-        s = self.summary.join(F.broadcast(self.psi_table()), "feature", "left")
-        return s.select("feature", "n", "m", _if_ok(F.col("psi")).alias("psi"), "status", "n_dropped")
+        return self.table().select("feature", "n", "m", _if_ok(F.col("psi")).alias("psi"), "status", "n_dropped")
 
     def psi_severity(self) -> DataFrame:
         return self.psi().select(
@@ -100,10 +103,9 @@ class NumericComparison:
         )
 
     def wasserstein(self, threshold: float = WASSERSTEIN_THRESHOLD) -> DataFrame:
-        s = self.summary.join(F.broadcast(self.ranked()), "feature", "left")
         w = _if_ok(F.col("wasserstein"))
         normed = w / F.greatest(F.col("std_base"), F.lit(0.001))
-        return s.select(
+        return self.table().select(
             "feature", "n", "m",
             w.alias("wasserstein"),
             normed.alias("wasserstein_normed"),
@@ -111,16 +113,20 @@ class NumericComparison:
             "status", "n_dropped",
         )
 
-    def scores(self) -> DataFrame:
+    def scores(self, alpha: float = KS_ALPHA) -> DataFrame:
         """One row per feature: KS, PSI with severity and normed Wasserstein."""
-        ks = self.ks().select("feature", "ks_statistic", "p_value", F.col("drift_detected").alias("ks_drift"))
-        ps = self.psi_severity().select("feature", "psi", "severity")
-        ws = self.wasserstein().select("feature", "wasserstein_normed")
-        s = self.summary.select("feature", "n", "m", "status", "n_dropped")
-        out = s.join(ks, "feature").join(ps, "feature").join(ws, "feature")
-        return out.select(
-            "feature", "n", "m", "ks_statistic", "p_value", "ks_drift", "psi", "severity",
-            "wasserstein_normed", "status", "n_dropped",
+        ok = F.col("status") == OK
+        p = F.when(ok, ks_pvalue(F.col("ks_statistic"), F.col("n"), F.col("m")))
+        psi_v = F.when(ok, F.col("psi"))
+        return self.table().select(
+            "feature", "n", "m",
+            F.when(ok, F.col("ks_statistic")).alias("ks_statistic"),
+            p.alias("p_value"),
+            F.coalesce(p < F.lit(alpha), F.lit(False)).alias("ks_drift"),
+            psi_v.alias("psi"),
+            severity(psi_v).alias("severity"),
+            F.when(ok, F.col("wasserstein") / F.greatest(F.col("std_base"), F.lit(0.001))).alias("wasserstein_normed"),
+            "status", "n_dropped",
         )
 
 
@@ -330,8 +336,9 @@ class FrameComparison:
                        .otherwise(F.lit("chisquare")))
                 .otherwise(F.when(numeric, F.lit("wasserstein")).otherwise(F.lit("jensenshannon")))
             )
-            self._profile = p.select("column", "pos", "n", "m", "n_distinct", kind.alias("kind"),
-                                     method.alias("method"))
+            # One row per compared column.
+            self._profile = local_copy(p.select("column", "pos", "n", "m", "n_distinct", kind.alias("kind"),
+                                                method.alias("method")))
         return self._profile
 
     def column_profile(self) -> DataFrame:
@@ -344,25 +351,21 @@ class FrameComparison:
                 "column", F.col("status").alias("c_status"), F.col("n_dropped").alias("c_dropped"),
                 "chi_p_value", "z_p_value", "js_distance",
             )
-            num = self.numeric.summary.select(
+            num = self.numeric.table().select(
                 F.col("feature").alias("column"), F.col("status").alias("n_status"),
-                F.col("n_dropped").alias("n_dropped"),
-            ).join(F.broadcast(self.numeric.ranked().withColumnRenamed("feature", "column")), "column", "left") \
-             .join(F.broadcast(self.numeric.summary.select(F.col("feature").alias("column"), "n", "m", "std_base")),
-                   "column")
-            num = num.select(
-                "column", "n_status", "n_dropped",
-                _ks_p(F.col("ks_statistic"), F.col("n"), F.col("m")).alias("ks_p"),
-                (F.col("wasserstein") / F.greatest(F.col("std_base"), F.lit(0.001))).alias("w_normed"),
+                F.col("n_dropped").alias("n_dropped"), F.col("n").alias("num_n"), F.col("m").alias("num_m"),
+                "ks_statistic", "wasserstein", "std_base",
             )
-            t = self.profile().join(F.broadcast(cat), "column", "left").join(F.broadcast(num), "column", "left")
+            t = merge_small([self.profile(), cat, num], "column")
             method = F.col("method")
             numeric_method = method.isin("ks", "wasserstein")
             status = F.when(numeric_method, F.col("n_status")).otherwise(F.col("c_status"))
             dropped = F.when(numeric_method, F.col("n_dropped")).otherwise(F.col("c_dropped"))
+            ks_p = _ks_p(F.col("ks_statistic"), F.col("num_n"), F.col("num_m"))
+            w_normed = F.col("wasserstein") / F.greatest(F.col("std_base"), F.lit(0.001))
             score = (
-                F.when(method == "ks", F.col("ks_p"))
-                .when(method == "wasserstein", F.col("w_normed"))
+                F.when(method == "ks", ks_p)
+                .when(method == "wasserstein", w_normed)
                 .when(method == "z", F.col("z_p_value"))
                 .when(method == "chisquare", F.col("chi_p_value"))
                 .otherwise(F.col("js_distance"))
@@ -373,12 +376,12 @@ class FrameComparison:
             flag = F.coalesce(
                 F.when(lower_is_drift, score < threshold).otherwise(score >= threshold), F.lit(False)
             )
-            self._table = t.select(
+            self._table = local_copy(t.select(
                 F.col("column").alias("feature"), "method", score.alias("score"),
                 threshold.alias("threshold"), flag.alias("drift_detected"),
                 F.coalesce(status, F.lit(INSUFFICIENT)).alias("status"),
                 F.coalesce(dropped, F.lit(0)).cast("long").alias("n_dropped"), "pos",
-            )
+            ))
         return self._table.orderBy("pos").drop("pos")
 
     def dataset_drift(self, share: float = DATASET_SHARE) -> DataFrame:

@@ -63,71 +63,90 @@ def kept(counts: DataFrame) -> DataFrame:
 
 
 def side_summary(counts: DataFrame, features) -> DataFrame:
-    """Per feature: kept counts n and m, n_dropped, joint lo/hi, side means, baseline spread."""
+    """Per feature: kept counts n and m, n_dropped, distinct kept values, joint lo/hi,
+    side means and the baseline's population standard deviation.
+
+    One aggregation over the distinct-value counts; features absent from the
+    input still get a row (with zero counts).
+    """
     fin = is_finite("x")
-    first = counts.groupBy("feature").agg(
-        F.sum(F.when(fin, F.col("cb")).otherwise(0)).alias("n"),
-        F.sum(F.when(fin, F.col("cc")).otherwise(0)).alias("m"),
-        F.sum(F.when(~fin, F.col("cb") + F.col("cc")).otherwise(0)).alias("n_dropped"),
-        F.min(F.when(fin, F.col("x"))).alias("lo"),
-        F.max(F.when(fin, F.col("x"))).alias("hi"),
-        F.try_divide(F.sum(F.when(fin, F.col("cb") * F.col("x"))), F.sum(F.when(fin, F.col("cb")))).alias("mean_base"),
-        F.try_divide(F.sum(F.when(fin, F.col("cc") * F.col("x"))), F.sum(F.when(fin, F.col("cc")))).alias("mean_cur"),
-    )
-    # Second pass over the (small) distinct-value table for a stable variance.
-    spread = kept(counts).join(F.broadcast(first.select("feature", "mean_base", "n")), "feature").groupBy("feature").agg(
-        F.try_divide(
-            F.sum(F.col("cb") * (F.col("x") - F.col("mean_base")) * (F.col("x") - F.col("mean_base"))),
-            F.first("n").cast("double"),
-        ).alias("var_base")
-    )
-    out = (
-        feature_list(counts.sparkSession, features)
-        .join(F.broadcast(first), "feature", "left")
-        .join(F.broadcast(spread), "feature", "left")
+    cb = F.when(fin, F.col("cb")).otherwise(0)
+    cc = F.when(fin, F.col("cc")).otherwise(0)
+    x = F.when(fin, F.col("x"))
+    agg = counts.groupBy("feature").agg(
+        F.sum(cb).cast("long").alias("n"),
+        F.sum(cc).cast("long").alias("m"),
+        F.sum(F.when(~fin, F.col("cb") + F.col("cc")).otherwise(0)).cast("long").alias("n_dropped"),
+        F.count_if(fin).cast("long").alias("n_values"),
+        F.min(x).alias("lo"),
+        F.max(x).alias("hi"),
+        F.sum(cb * x).alias("_sb"),
+        F.sum(cb * x * x).alias("_qb"),
+        F.sum(cc * x).alias("_sc"),
     )
-    return out.select(
-        "feature",
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.coalesce("m", F.lit(0)).cast("long").alias("m"),
-        F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
-        "lo", "hi", "mean_base", "mean_cur",
-        F.when(F.col("n") > 0, F.sqrt(F.greatest(F.col("var_base"), F.lit(0.0)))).alias("std_base"),
+    mean_b = F.try_divide(F.col("_sb"), F.col("n"))
+    var_b = F.try_divide(F.col("_qb"), F.col("n")) - mean_b * mean_b
+    out = agg.select(
+        "feature", "n", "m", "n_dropped", "n_values", "lo", "hi",
+        mean_b.alias("mean_base"),
+        F.try_divide(F.col("_sc"), F.col("m")).alias("mean_cur"),
+        F.when(F.col("n") > 0, F.sqrt(F.greatest(var_b, F.lit(0.0)))).alias("std_base"),
     )
+    rows = {r["feature"]: r for r in out.collect()}  # one row per feature
+    empty = (0, 0, 0, 0, None, None, None, None, None)
+    data = [(f, *(tuple(rows[f])[1:] if f in rows else empty)) for f in features]
+    return counts.sparkSession.createDataFrame(data, out.schema)
 
 
-def _range_expr(cuts: dict[str, list[float]]) -> Column:
-    """Index of the value range holding x: the number of cut points <= x."""
-    if not cuts:
-        return F.lit(0)
-    lookup = F.create_map(*[
-        part for f, cs in cuts.items()
-        for part in (F.lit(f), F.array(*[F.lit(float(c)) for c in cs]).cast("array<double>"))
-    ])
-    arr = F.coalesce(F.element_at(lookup, F.col("feature")), F.array().cast("array<double>"))
-    return F.size(F.filter(arr, lambda c: c <= F.col("x")))
+def count_at_most(arr: Column, x: Column, steps: int) -> Column:
+    """Number of elements <= x in the ascending array ``arr``, by binary search.
 
-
-def range_cuts(vc: DataFrame, ranges: int) -> dict[str, list[float]]:
-    """Approximate quantile cuts of each feature's distinct values (a small summary)."""
-    if ranges <= 1:
-        return {}
-    probs = [i / ranges for i in range(1, ranges)]
-    rows = vc.groupBy("feature").agg(
-        F.percentile_approx("x", probs, 10 * ranges).alias("cuts")
-    ).collect()
-    return {r["feature"]: sorted(set(r["cuts"] or [])) for r in rows}
-
-
-def cdf_steps(vc: DataFrame, ranges: int = 256) -> DataFrame:
+    ``steps`` must be at least ceil(log2(size + 1)); each step halves the
+    interval, so the cost per row is logarithmic in the number of cuts.
+    """
+    init = F.struct(F.lit(0).alias("lo"), F.size(arr).alias("hi"))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        le = F.element_at(arr, mid + 1) <= x
+        go = lo < hi
+        return F.struct(
+            F.when(go & le, mid + 1).otherwise(lo).alias("lo"),
+            F.when(go & ~le, mid).otherwise(hi).alias("hi"),
+        )
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(max(1, steps))), init, step)["lo"]
+
+
+def range_cuts(vc: DataFrame, n_values: dict[str, int], per_range: int) -> DataFrame | None:
+    """Per feature, approximate quantile cuts of its distinct values so that each
+    range holds about ``per_range`` values; None when every feature fits one range."""
+    ranges = {f: min(4096, max(1, -(-n // per_range))) for f, n in n_values.items()}
+    if all(r == 1 for r in ranges.values()):
+        return None
+    most = max(ranges.values())
+    probs = [i / most for i in range(1, most)]
+    cuts = vc.groupBy("feature").agg(F.percentile_approx("x", probs, 10 * most).alias("q"))
+    # One row per feature: a bounded table.
+    return cuts.select("feature", F.array_sort(F.array_distinct("q")).alias("cuts"))
+
+
+def cdf_steps(vc: DataFrame, n_values: dict[str, int], per_range: int = 1_000_000) -> DataFrame:
     """Exact ECDFs at every distinct value.
 
     Returns ``(feature, x, next_x, fb, fc)`` where fb and fc are the shares of
     baseline and current values <= x and next_x is the next distinct value of
-    the feature (NULL for the largest).
+    the feature (NULL for the largest).  ``n_values`` gives the number of
+    distinct kept values per feature, which sets how many ranges it is cut into.
     """
-    cuts = range_cuts(vc, ranges)
-    ranged = vc.withColumn("r", _range_expr(cuts))
+    cuts = range_cuts(vc, n_values, per_range)
+    if cuts is None:
+        ranged = vc.withColumn("r", F.lit(0))
+    else:
+        ranged = vc.join(F.broadcast(cuts), "feature", "left").withColumn(
+            "r", F.coalesce(count_at_most(F.col("cuts"), F.col("x"), 13), F.lit(0))
+        ).drop("cuts")
     totals = ranged.groupBy("feature", "r").agg(
         F.sum("cb").alias("tb"), F.sum("cc").alias("tc"), F.min("x").alias("rmin")
     )
@@ -143,7 +162,7 @@ def cdf_steps(vc: DataFrame, ranges: int = 256) -> DataFrame:
         F.lead("rmin").over(w_feat).alias("next_rmin"),
     )
     # offsets holds one row per (feature, non-empty range): bounded by
-    # features x ranges, so broadcasting it is safe at any data size.
+    # features x 4096, so broadcasting it is safe at any data size.
     w_in = Window.partitionBy("feature", "r").orderBy("x")
     running = w_in.rowsBetween(Window.unboundedPreceding, 0)
     joined = ranged.join(F.broadcast(offsets), ["feature", "r"])
@@ -155,9 +174,9 @@ def cdf_steps(vc: DataFrame, ranges: int = 256) -> DataFrame:
     )
 
 
-def ks_and_wasserstein(vc: DataFrame, ranges: int = 256) -> DataFrame:
+def ks_and_wasserstein(vc: DataFrame, n_values: dict[str, int], per_range: int = 1_000_000) -> DataFrame:
     """Per feature: KS statistic D and the first Wasserstein distance."""
-    steps = cdf_steps(vc, ranges)
+    steps = cdf_steps(vc, n_values, per_range)
     gap = F.abs(F.col("fb") - F.col("fc"))
     return steps.groupBy("feature").agg(
         F.max(gap).alias("ks_statistic"),

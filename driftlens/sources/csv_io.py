@@ -19,6 +19,9 @@ _OPTIONS = {
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
+    # Keep white space around text: Spark trims it on write by default.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -35,10 +35,52 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage of a result that several later steps reuse.
 
-    Uses a reliable checkpoint in the shared folder when one is configured,
-    so a lost executor does not force the upstream plan to rerun; otherwise
-    falls back to a memory-and-disk cache.
+    Writes it as a parquet table in the shared folder when one is configured,
+    so a lost executor does not force the upstream plan to rerun and later
+    scans are vectorised; otherwise falls back to a memory-and-disk cache.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if checkpoint_root(spark):
+        path = work_dir(spark, "stage")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def local_copy(df: DataFrame) -> DataFrame:
+    """Pin a result whose size is bounded by the number of compared columns.
+
+    Per-feature summaries are reused by several detectors; keeping them as a
+    local relation evaluates them once instead of once per consumer.  Only
+    use this for results with a fixed, small bound on their rows.
+    """
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def merge_small(frames: list[DataFrame], key: str) -> DataFrame:
+    """Left-merge small per-key results on ``key`` into one local relation.
+
+    The first frame fixes the rows and their order.  Every input must be
+    bounded by the number of compared columns; joining them as local data
+    avoids a broadcast exchange per join for a handful of rows.
+    """
+    from pyspark.sql import types as T
+
+    spark = frames[0].sparkSession
+    first = frames[0].collect()
+    fields = list(frames[0].schema.fields)
+    extra = []
+    for df in frames[1:]:
+        rows = {r[key]: r for r in df.collect()}
+        new = [f for f in df.schema.fields if f.name != key and f.name not in {x.name for x in fields}]
+        fields += new
+        extra.append((rows, [f.name for f in new]))
+    out = []
+    for r in first:
+        vals = list(r)
+        for rows, names in extra:
+            other = rows.get(r[key])
+            vals += [other[n] if other is not None else None for n in names]
+        out.append(tuple(vals))
+    nullable = [T.StructField(f.name, f.dataType, True) for f in fields]
+    return spark.createDataFrame(out, T.StructType(nullable))
