@@ -298,35 +298,36 @@ def jensen_shannon(base: DataFrame, cur: DataFrame, threshold: float = JS_THRESH
 # ------------------------------------------------------------- column table
 
 class FrameComparison:
-    """Baseline against current frames over the four features and the label."""
+    """Baseline against current frames over the four features and the label.
+
+    Categorical tests run on the label and only on features with at most
+    five distinct baseline values; the profile of the other features comes
+    from the numeric summary, so no per-value table is built twice.
+    """
 
     def __init__(self, base: DataFrame, cur: DataFrame, features=FEATURES, label: str = "label"):
         self.features = tuple(features)
         self.label = label
         self.numeric = NumericComparison(base, cur, self.features)
+        summary = {r["feature"]: r for r in self.numeric.summary.collect()}
+        self.low = [f for f in self.features if summary[f]["n_distinct_base"] <= MAX_CATEGORICAL_DISTINCT]
         label_counts = category_counts(base, cur, {label: normalize_label(label)})
-        self.cat_counts = materialize(
-            numeric_as_categories(self.numeric.counts).unionByName(label_counts)
-        )
+        low_counts = numeric_as_categories(self.numeric.counts.where(F.col("feature").isin(self.low)))
+        self.cat_counts = low_counts.unionByName(label_counts)
         self._profile = None
         self._table = None
 
     def profile(self) -> DataFrame:
         if self._profile is None:
-            kinds = self.cat_counts.where(F.col("value").isNotNull()).groupBy("column").agg(
-                F.sum("cb").cast("long").alias("n"),
-                F.sum("cc").cast("long").alias("m"),
+            spark = self.cat_counts.sparkSession
+            lab = self.cat_counts.where((F.col("column") == self.label) & F.col("value").isNotNull()).agg(
+                F.sum("cb").cast("long").alias("n"), F.sum("cc").cast("long").alias("m"),
                 F.count_if(F.col("cb") > 0).cast("long").alias("n_distinct"),
-            )
-            names = self.cat_counts.sparkSession.createDataFrame(
-                [(c, i) for i, c in enumerate(self.features + (self.label,))], "column string, pos int"
-            )
-            p = names.join(F.broadcast(kinds), "column", "left").select(
-                "column", "pos",
-                F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-                F.coalesce("m", F.lit(0)).cast("long").alias("m"),
-                F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
-            )
+            ).first()
+            rows = [(f, i, r["n"], r["m"], r["n_distinct_base"]) for i, f in enumerate(self.features)
+                    for r in self.numeric.summary.where(F.col("feature") == f).collect()]
+            rows.append((self.label, len(self.features), lab["n"] or 0, lab["m"] or 0, lab["n_distinct"] or 0))
+            p = spark.createDataFrame(rows, "column string, pos int, n bigint, m bigint, n_distinct bigint")
             numeric = (F.col("column") != F.lit(self.label)) & (F.col("n_distinct") > MAX_CATEGORICAL_DISTINCT)
             kind = F.when(numeric, F.lit("numeric")).otherwise(F.lit("categorical"))
             method = (
@@ -346,7 +347,7 @@ class FrameComparison:
 
     def column_drift_table(self) -> DataFrame:
         if self._table is None:
-            cols = list(self.features) + [self.label]
+            cols = list(self.low) + [self.label]
             cat = categorical_stats(self.cat_counts, cols).select(
                 "column", F.col("status").alias("c_status"), F.col("n_dropped").alias("c_dropped"),
                 "chi_p_value", "z_p_value", "js_distance",

@@ -78,6 +78,7 @@ def side_summary(counts: DataFrame, features) -> DataFrame:
         F.sum(cc).cast("long").alias("m"),
         F.sum(F.when(~fin, F.col("cb") + F.col("cc")).otherwise(0)).cast("long").alias("n_dropped"),
         F.count_if(fin).cast("long").alias("n_values"),
+        F.count_if(fin & (F.col("cb") > 0)).cast("long").alias("n_distinct_base"),
         F.min(x).alias("lo"),
         F.max(x).alias("hi"),
         F.sum(cb * x).alias("_sb"),
@@ -87,13 +88,13 @@ def side_summary(counts: DataFrame, features) -> DataFrame:
     mean_b = F.try_divide(F.col("_sb"), F.col("n"))
     var_b = F.try_divide(F.col("_qb"), F.col("n")) - mean_b * mean_b
     out = agg.select(
-        "feature", "n", "m", "n_dropped", "n_values", "lo", "hi",
+        "feature", "n", "m", "n_dropped", "n_values", "n_distinct_base", "lo", "hi",
         mean_b.alias("mean_base"),
         F.try_divide(F.col("_sc"), F.col("m")).alias("mean_cur"),
         F.when(F.col("n") > 0, F.sqrt(F.greatest(var_b, F.lit(0.0)))).alias("std_base"),
     )
     rows = {r["feature"]: r for r in out.collect()}  # one row per feature
-    empty = (0, 0, 0, 0, None, None, None, None, None)
+    empty = (0, 0, 0, 0, 0, None, None, None, None, None)
     data = [(f, *(tuple(rows[f])[1:] if f in rows else empty)) for f in features]
     return counts.sparkSession.createDataFrame(data, out.schema)
 

@@ -17,7 +17,7 @@ from driftlens import FEATURES
 from driftlens.functions.columns import all_finite
 from driftlens.operators import classify, drift, prepare, sampling
 from driftlens.sources import history, models
-from driftlens.sources.scratch import materialize, work_dir
+from driftlens.sources.scratch import materialize, spread, work_dir
 from driftlens.sources.tables import ROW_ID, read_table, read_with_identity
 
 SEED = 42
@@ -32,7 +32,7 @@ def _model_rows(spark: SparkSession, data_dir: str, name: str, identity: bool =
 def _evaluate(model, rows: DataFrame, classes: list[str] | None = None) -> DataFrame:
     if classes is not None:
         rows = rows.where(F.col("label").isin(classes))
-    scored = model.transform(rows.select("label", *FEATURES)).select("label", "prediction")
+    scored = model.transform(spread(rows.select("label", *FEATURES))).select("label", "prediction")
     return classify.classification_metrics(classify.confusion_counts(scored))
 
 
@@ -87,7 +87,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = models.save_model(fitted.model, os.path.join(work_dir(spark, "models"), "baseline"))
     reloaded = models.load_model(path)
     frames = read_table(spark, data_dir, "frames").where(all_finite(FEATURES)).select("frame_id", *FEATURES)
-    first = fitted.model.transform(frames).select("frame_id", *FEATURES, F.col("prediction").alias("_p1"))
+    first = fitted.model.transform(spread(frames)).select("frame_id", *FEATURES, F.col("prediction").alias("_p1"))
     both = reloaded.transform(first).select(
         "frame_id", F.col("_p1").alias("prediction"), F.col("prediction").alias("prediction_reloaded")
     )

@@ -84,3 +84,15 @@ def merge_small(frames: list[DataFrame], key: str) -> DataFrame:
         out.append(tuple(vals))
     nullable = [T.StructField(f.name, f.dataType, True) for f in fields]
     return spark.createDataFrame(out, T.StructType(nullable))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy step at least one partition per core.
+
+    Large inputs already have many partitions and pass through unchanged;
+    a small table stored as one file would otherwise run in a single task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
