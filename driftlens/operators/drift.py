@@ -313,7 +313,9 @@ class FrameComparison:
         self.low = [f for f in self.features if summary[f]["n_distinct_base"] <= MAX_CATEGORICAL_DISTINCT]
         label_counts = category_counts(base, cur, {label: normalize_label(label)})
         low_counts = numeric_as_categories(self.numeric.counts.where(F.col("feature").isin(self.low)))
-        self.cat_counts = low_counts.unionByName(label_counts)
+        # Small (one row per category) but read by the profile and both
+        # categorical passes: written once to the shared folder.
+        self.cat_counts = materialize(low_counts.unionByName(label_counts))
         self._profile = None
         self._table = None
 

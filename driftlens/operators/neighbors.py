@@ -115,6 +115,12 @@ def _bound(cand: DataFrame, label: str, features, k: int) -> DataFrame:
     return agg.select(label, "v", "p", "mult", reach["b"].alias("b"))
 
 
+def _level(b: Column) -> Column:
+    """Smallest power-of-two exponent with 2^lvl >= b, clamped to [-40, 60]."""
+    raw = F.ceil(F.log2(F.greatest(b, F.lit(2.0 ** -40))))
+    return F.least(F.greatest(raw, F.lit(-40)), F.lit(60)).cast("int")
+
+
 def _rank_names(pairs: DataFrame, points: DataFrame, label: str, name: str, k: int) -> DataFrame:
     """From (label, v, d, names of a candidate vector) to each point's k nearest (distance, name)."""
     ent = pairs.select(label, "v", F.explode(F.transform(
@@ -147,21 +153,22 @@ def class_knn(points: DataFrame, k: int, label: str = "label", name: str = "imag
     w = _projection(points, features)
     vecs = materialize(_vectors(points, label, name, features, k + 1).withColumn("p", _proj(w, features)))
     cand = _candidates(vecs, label, features, window)
-    bounds = materialize(_bound(cand, label, features, k))
-    # Cell width per class: the median bound, so a typical band spans a few cells.
-    widths = bounds.groupBy(label).agg(
-        F.greatest(F.percentile_approx("b", 0.5, 1000), F.lit(1e-9)).alias("h")
-    )
-    q = bounds.join(F.broadcast(widths), label).select(
-        label, "v", "p", "b", "h",
-        F.explode(F.sequence(F.floor((F.col("p") - F.col("b")) / F.col("h")).cast("long"),
-                             F.floor((F.col("p") + F.col("b")) / F.col("h")).cast("long"))).alias("cell"),
-    )
-    data = vecs.join(F.broadcast(widths), label).select(
-        label, F.col("v").alias("u"), F.col("p").alias("pu"), "names",
-        F.floor(F.col("p") / F.col("h")).cast("long").alias("cell"),
+    bounds = materialize(_bound(cand, label, features, k).withColumn("lvl", _level(F.col("b"))))
+    # Multi-resolution cells on the projection axis: a query with bound b
+    # uses cells of width 2^lvl >= b, so its band touches at most three cells
+    # and dense regions (small bounds) get fine cells.  Data vectors are
+    # indexed at every level some query of their class uses (a small set).
+    levels = bounds.groupBy(label).agg(F.array_sort(F.collect_set("lvl")).alias("lvls"))
+    width = F.pow(F.lit(2.0), F.col("lvl"))
+    q = bounds.select(
+        label, "v", "p", "b", "lvl",
+        F.explode(F.sequence(F.floor((F.col("p") - F.col("b")) / width).cast("long"),
+                             F.floor((F.col("p") + F.col("b")) / width).cast("long"))).alias("cell"),
     )
-    pairs = q.join(data, [label, "cell"]).where(F.abs(F.col("pu") - F.col("p")) <= F.col("b"))
+    data = vecs.join(F.broadcast(levels), label).select(
+        label, F.col("v").alias("u"), F.col("p").alias("pu"), "names", F.explode("lvls").alias("lvl"),
+    ).withColumn("cell", F.floor(F.col("pu") / width).cast("long"))
+    pairs = q.join(data, [label, "lvl", "cell"]).where(F.abs(F.col("pu") - F.col("p")) <= F.col("b"))
     pairs = pairs.withColumn("d", _dist("v", "u", features)).where(F.col("d") <= F.col("b"))
     return _rank_names(pairs.select(label, "v", "d", "names"), points, label, name, k)
 

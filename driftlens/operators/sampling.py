@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftlens.functions.random import uniform
-from driftlens.sources.scratch import materialize
 
 BUCKETS = 4096
 MAX_BROADCAST_GROUPS = 100_000
@@ -66,7 +65,9 @@ def flag_smallest(
     pick.  ``id_cols`` must identify rows uniquely (ties of keys are broken by
     them).  Adds the boolean ``flag`` column; other columns are unchanged.
     """
-    keyed = materialize(_keyed(df, seed, salt, id_cols, by))
+    # Keys are pure functions of the row, so each of the three reads below
+    # recomputes them identically; no copy of the table is written.
+    keyed = _keyed(df, seed, salt, id_cols, by)
     hist = keyed.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"))
     wg = Window.partitionBy("_g").orderBy("_b")
     cum = hist.select(
@@ -108,7 +109,7 @@ def with_positions(df: DataFrame, seed: int, salt: str, id_cols: Sequence[str],
     Positions come from per-bucket offsets (a small table of groups x buckets)
     plus a row number within each bucket, so no window spans a whole group.
     """
-    keyed = materialize(_keyed(df, seed, salt, id_cols, by))
+    keyed = _keyed(df, seed, salt, id_cols, by)
     hist = keyed.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"))
     off = hist.select(
         "_g", "_b",
@@ -126,8 +127,8 @@ def sample_with_replacement(
 ) -> DataFrame:
     """``round(frac * N)`` independent uniform draws of rows, numbered ``draw_no`` 0..k-1."""
     spark = df.sparkSession
-    positioned = materialize(with_positions(df, seed, salt + "#order", id_cols))
-    n = positioned.count()
+    positioned = with_positions(df, seed, salt + "#order", id_cols)
+    n = df.count()
     k = int(round(float(frac) * n))
     if k == 0 or n == 0:
         return positioned.where(F.lit(False)).select(F.lit(0).cast("long").alias(draw_col), *df.columns)

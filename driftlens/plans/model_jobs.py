@@ -17,7 +17,7 @@ from driftlens import FEATURES
 from driftlens.functions.columns import all_finite
 from driftlens.operators import classify, drift, prepare, sampling
 from driftlens.sources import history, models
-from driftlens.sources.scratch import materialize, spread, work_dir
+from driftlens.sources.scratch import spread, work_dir
 from driftlens.sources.tables import ROW_ID, read_table, read_with_identity
 
 SEED = 42
@@ -98,8 +98,8 @@ def model_comparison_heldout(spark: SparkSession, data_dir: str) -> DataFrame:
     base_rows = _model_rows(spark, data_dir, "baseline_frames")
     cur = _model_rows(spark, data_dir, "frames", identity=True)
     f = ADAPTATION_FRAC
-    flagged = materialize(sampling.flag_smallest(
-        cur, lambda n: sampling.round_half_even(n.cast("double") * F.lit(f)), SEED, "adaptation", list(ROW_ID)))
+    flagged = sampling.flag_smallest(
+        cur, lambda n: sampling.round_half_even(n.cast("double") * F.lit(f)), SEED, "adaptation", list(ROW_ID))
     drawn = flagged.where("_picked").select("label", *FEATURES)
     held = flagged.where(~F.col("_picked")).select("label", *FEATURES)
     baseline = classify.train_forest(base_rows)
@@ -163,7 +163,7 @@ class MonitorRun:
                 cur, lambda n: sampling.round_half_even(n.cast("double") * F.lit(f)), SEED, "adaptation",
                 list(ROW_ID))
             drawn = flagged.where("_picked").select("label", *FEATURES)
-            adaptation = materialize(base_rows.select("label", *FEATURES).unionByName(drawn))
+            adaptation = base_rows.select("label", *FEATURES).unionByName(drawn)
             new = classify.train_forest(adaptation)
             new_path = models.save_model(new.model, os.path.join(self.root, "models", self.run_id, "retrained"))
             new_m = _metrics_row(new.model, cur)

@@ -28,7 +28,7 @@ def hour_index(ts: Column, origin: dt.datetime = ORIGIN) -> Column:
     return F.floor(micros / F.lit(3_600_000_000)).cast("long")
 
 
-def frame_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int = 48) -> DataFrame:
+def frame_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int = 168) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
             .option("recursiveFileLookup", True).parquet(folder))
 
