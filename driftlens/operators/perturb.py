@@ -23,6 +23,7 @@ from driftlens import FEATURES
 from driftlens.functions.columns import clip_at_zero, is_finite, normalize_label
 from driftlens.functions.random import normal, uniform_between
 from driftlens.operators.sampling import flag_smallest, round_half_even, sample_with_replacement
+from driftlens.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -109,5 +110,8 @@ def perturb(df: DataFrame, rules: Sequence[ShiftRule], id_cols: Sequence[str], s
             label_classes=("blur", "dark"), label_frac: float = 0.2, spike_frac: float = 0.1) -> DataFrame:
     """Covariate shift, then label shift, then spike injection (appended rows can be spiked too)."""
     shifted = covariate_shift(df, rules, id_cols, seed)
-    grown = label_shift(shifted, label_classes, label_frac, id_cols, seed)
+    # Spike injection reads its input several times (key histogram, cutoff,
+    # flagging); writing the grown table once stops each read from redoing
+    # the label-shift draws.
+    grown = materialize(label_shift(shifted, label_classes, label_frac, id_cols, seed))
     return inject_spikes(grown, spike_frac, id_cols, seed)
