@@ -2,20 +2,20 @@
 
 Every row gets a uniform key from a hash of the seed and the row's identity
 columns, so draws do not depend on partitioning.  Choosing "the k rows with the
-smallest keys" does not need a global sort:
-
-1. count rows per key bucket (``floor(u * buckets)``) and per group: a small
-   aggregate whatever the table size;
-2. a running sum over that small table finds, per group, the bucket where the
-   k-th key falls and how many rows are still needed from it;
-3. only rows of that crossing bucket (about N/buckets per group) are ranked,
-   giving per group the exact (u, id) of the k-th row;
-4. every row is flagged by comparing its (u, id) with its group's cutoff; the
-   per-group cutoff table is tiny and broadcast.
-
-Draws with replacement use the same bucket offsets to give every row a
-position 0..N-1 in key order, then join ``k`` uniform draws of positions to
-the rows on that position.
+smallest keys" needs no global sort:
+
+1. count rows per key bucket (``floor(u * BUCKETS)``) and group: a small table;
+2. a running sum over it finds, per group, the bucket holding the k-th key;
+3. only that bucket is split again into BUCKETS sub-buckets and counted, and
+   only the crossing sub-bucket (about N / BUCKETS^2 rows per group, even for
+   a group holding a third of the table) is ranked, giving the exact (u, id)
+   of the k-th row;
+4. every row is flagged by comparing its (u, id) with its group's cutoff,
+   a literal for an ungrouped sample or a small broadcast table per group.
+
+Draws with replacement give every row a position 0..N-1 in key order from the
+same bucket and sub-bucket offsets, then join ``k`` uniform draws of positions
+to the rows on that position.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ def round_half_even(x: Column) -> Column:
 
 def _keyed(df: DataFrame, seed: int, salt: str, id_cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     u = uniform(seed, salt, *[F.col(c) for c in id_cols])
-    return df.withColumns({"_u": u}).withColumn("_b", F.floor(F.col("_u") * BUCKETS).cast("int")) \
-        .withColumn("_g", F.struct(*[F.col(c) for c in by]) if by else F.lit(0))
+    out = df.withColumn("_u", u).withColumn("_b", F.floor(F.col("_u") * BUCKETS).cast("int")) \
+        .withColumn("_b2", (F.floor(F.col("_u") * float(BUCKETS * BUCKETS)) % BUCKETS).cast("int"))
+    return out.withColumn("_g", F.struct(*[F.col(c) for c in by]) if by else F.lit(0))
 
 
 def _join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -50,6 +51,41 @@ def _join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> Dat
     return big.join(small, on, how)
 
 
+def _crossing(hist: DataFrame, need: Column, bucket: str) -> DataFrame:
+    """Per group, the bucket where the running count reaches ``need`` and how many
+    rows that bucket still owes.  ``hist`` is small: groups x BUCKETS rows."""
+    wg = Window.partitionBy("_g").orderBy(bucket)
+    cum = hist.withColumn("_cum", F.sum("_c").over(wg.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_need0", need)
+    return cum.where((F.col("_cum") >= F.col("_need0")) & (F.col("_cum") - F.col("_c") < F.col("_need0"))).select(
+        "_g", F.col(bucket).alias("_x" + bucket),
+        (F.col("_need0") - (F.col("_cum") - F.col("_c"))).alias("_need" + bucket),
+    )
+
+
+def _cutoffs(keyed: DataFrame, k_of_n, id_cols: Sequence[str]) -> DataFrame:
+    """Per group, the (u, ids) of the k-th smallest key, by two levels of key buckets.
+
+    Level one counts BUCKETS buckets per group; level two splits only the
+    crossing bucket into BUCKETS sub-buckets; only the rows of the crossing
+    sub-bucket (about N / BUCKETS^2 per group) are ranked.  Groups whose k is
+    zero get no cutoff.
+    """
+    hist = keyed.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    hist = hist.withColumn("_n", F.sum("_c").over(Window.partitionBy("_g")))
+    first = _crossing(hist, k_of_n(F.col("_n")).cast("long"), "_b")
+    inner = _join_small(keyed.select("_g", "_b", "_b2", "_u", *id_cols), first, "_g") \
+        .where(F.col("_b") == F.col("_x_b"))
+    hist2 = inner.groupBy("_g", "_b2", "_need_b").agg(F.count(F.lit(1)).alias("_c"))
+    second = _crossing(hist2, F.col("_need_b"), "_b2")
+    ranked = _join_small(inner, second, "_g").where(F.col("_b2") == F.col("_x_b2"))
+    order = [F.col("_u")] + [F.col(c) for c in id_cols]
+    rn = F.row_number().over(Window.partitionBy("_g").orderBy(*order))
+    return ranked.withColumn("_rn", rn).where(F.col("_rn") == F.col("_need_b2")).select(
+        "_g", F.struct(*order).alias("_cut"),
+    )
+
+
 def flag_smallest(
     df: DataFrame,
     k_of_n,
@@ -64,35 +100,27 @@ def flag_smallest(
     ``k_of_n`` maps a Column of the group's row count to the Column of rows to
     pick.  ``id_cols`` must identify rows uniquely (ties of keys are broken by
     them).  Adds the boolean ``flag`` column; other columns are unchanged.
+    Keys are pure functions of the row, so the reads below recompute them
+    identically and no copy of the table is written.
     """
-    # Keys are pure functions of the row, so each of the three reads below
-    # recomputes them identically; no copy of the table is written.
     keyed = _keyed(df, seed, salt, id_cols, by)
-    hist = keyed.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"))
-    wg = Window.partitionBy("_g").orderBy("_b")
-    cum = hist.select(
-        "_g", "_b", "_c",
-        F.sum("_c").over(wg.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy("_g")).alias("_n"),
-    ).withColumn("_k", k_of_n(F.col("_n")).cast("long"))
-    # Per group: the bucket holding the k-th key and how many rows it still owes.
-    crossing = cum.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))).select(
-        "_g", F.col("_b").alias("_xb"), (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_need"),
-    )
-    ranked = _join_small(keyed.select("_g", "_b", "_u", *id_cols), crossing, "_g")
-    ranked = ranked.where(F.col("_b") == F.col("_xb"))
-    order = [F.col("_u")] + [F.col(c) for c in id_cols]
-    rn = F.row_number().over(Window.partitionBy("_g").orderBy(*order))
-    cut = ranked.withColumn("_rn", rn).where(F.col("_rn") == F.col("_need")).select(
-        "_g", F.struct(*[F.col("_u")] + [F.col(c) for c in id_cols]).alias("_cut"),
-    )
-    # Groups with k = 0 have no crossing bucket and pick nothing; with k = n
-    # the crossing bucket is the last non-empty one and its last row is the cutoff.
-    flagged = _join_small(keyed, cut, "_g", "left")
+    cut = _cutoffs(keyed, k_of_n, id_cols)
     mine = F.struct(*[F.col("_u")] + [F.col(c) for c in id_cols])
-    return flagged.withColumn(flag, F.coalesce(mine <= F.col("_cut"), F.lit(False))).drop(
-        "_u", "_b", "_g", "_cut"
-    )
+    if not by:
+        # One group: its cutoff is a single row, compared as a literal.
+        rows = cut.collect()
+        if not rows:
+            flagged = keyed.withColumn(flag, F.lit(False))
+        else:
+            c = rows[0]["_cut"]
+            lit = F.struct(F.lit(float(c["_u"])).alias("_u"), *[
+                F.lit(c[i + 1]).cast(keyed.schema[name].dataType).alias(name) for i, name in enumerate(id_cols)
+            ])
+            flagged = keyed.withColumn(flag, mine <= lit)
+    else:
+        flagged = _join_small(keyed, cut, "_g", "left").withColumn(
+            flag, F.coalesce(mine <= F.col("_cut"), F.lit(False))).drop("_cut")
+    return flagged.drop("_u", "_b", "_b2", "_g")
 
 
 def sample_exact(df: DataFrame, frac: float, seed: int, id_cols: Sequence[str], salt: str = "sample") -> DataFrame:
@@ -106,20 +134,25 @@ def with_positions(df: DataFrame, seed: int, salt: str, id_cols: Sequence[str],
                    pos: str = "_pos") -> DataFrame:
     """Give every row a distinct position 0..N_g-1 within its group, in a seeded random order.
 
-    Positions come from per-bucket offsets (a small table of groups x buckets)
-    plus a row number within each bucket, so no window spans a whole group.
+    A position is the offset of the row's key bucket (a small table of
+    groups x BUCKETS rows, broadcast), plus the offset of its sub-bucket
+    within that bucket, plus its rank within the sub-bucket.  The row-level
+    window therefore spans about N / BUCKETS^2 rows of one group, and it
+    shares its shuffle with the sub-bucket offset join.
     """
     keyed = _keyed(df, seed, salt, id_cols, by)
-    hist = keyed.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"))
-    off = hist.select(
-        "_g", "_b",
-        F.coalesce(F.sum("_c").over(Window.partitionBy("_g").orderBy("_b")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
+    exclusive = Window.unboundedPreceding, -1
+    hist1 = keyed.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    off1 = hist1.select("_g", "_b", F.coalesce(F.sum("_c").over(
+        Window.partitionBy("_g").orderBy("_b").rowsBetween(*exclusive)), F.lit(0)).alias("_off1"))
+    hist2 = keyed.groupBy("_g", "_b", "_b2").agg(F.count(F.lit(1)).alias("_c"))
+    off2 = hist2.select("_g", "_b", "_b2", F.coalesce(F.sum("_c").over(
+        Window.partitionBy("_g", "_b").orderBy("_b2").rowsBetween(*exclusive)), F.lit(0)).alias("_off2"))
     order = [F.col("_u")] + [F.col(c) for c in id_cols]
-    within = F.row_number().over(Window.partitionBy("_g", "_b").orderBy(*order)) - 1
-    return _join_small(keyed, off, ["_g", "_b"]).withColumn(pos, (F.col("_off") + within).cast("long")) \
-        .drop("_u", "_b", "_g", "_off")
+    within = F.row_number().over(Window.partitionBy("_g", "_b", "_b2").orderBy(*order)) - 1
+    joined = _join_small(keyed.join(off2, ["_g", "_b", "_b2"]), off1, ["_g", "_b"])
+    return joined.withColumn(pos, (F.col("_off1") + F.col("_off2") + within).cast("long")) \
+        .drop("_u", "_b", "_b2", "_g", "_off1", "_off2")
 
 
 def sample_with_replacement(
