@@ -70,10 +70,22 @@ class NumericComparison:
         return ecdf.histogram(self.kept(), self.summary, self.bins)
 
     def table(self) -> DataFrame:
-        """One local row per feature with counts, spread, KS, Wasserstein and PSI."""
+        """One local row per feature with counts, spread, KS, Wasserstein and PSI.
+
+        One distributed pass yields per-bin maxima, areas and counts (at most
+        features x bins rows); the per-feature scores are folded from those.
+        """
         if self._table is None:
-            ranked = ecdf.ks_and_wasserstein(self.kept(), self.n_values, self.per_range)
-            psi = ecdf.psi_from_histogram(self.histogram(), self.summary)
+            parts = local_copy(ecdf.scores_by_bin(self.kept(), self.summary, self.n_values, self.bins,
+                                                  self.per_range))
+            ranked = parts.groupBy("feature").agg(
+                F.max("gap_max").alias("ks_statistic"), F.sum("area").alias("wasserstein"))
+            grid = self.summary.where((F.col("n") > 0) & (F.col("m") > 0)).select(
+                "feature", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.bins - 1).cast("long"))).alias("bin"))
+            hist = grid.join(parts, ["feature", "bin"], "left").select(
+                "feature", "bin", F.coalesce("count_base", F.lit(0)).alias("count_base"),
+                F.coalesce("count_cur", F.lit(0)).alias("count_cur"))
+            psi = ecdf.psi_from_histogram(hist, self.summary)
             self._table = merge_small([self.summary, ranked, psi], "feature")
         return self._table
 

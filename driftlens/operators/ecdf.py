@@ -168,7 +168,7 @@ def cdf_steps(vc: DataFrame, n_values: dict[str, int], per_range: int = 1_000_00
     running = w_in.rowsBetween(Window.unboundedPreceding, 0)
     joined = ranged.join(F.broadcast(offsets), ["feature", "r"])
     return joined.select(
-        "feature", "x",
+        "feature", "x", "cb", "cc",
         F.coalesce(F.lead("x").over(w_in), F.col("next_rmin")).alias("next_x"),
         F.try_divide(F.col("ob") + F.sum("cb").over(running), F.col("n")).alias("fb"),
         F.try_divide(F.col("oc") + F.sum("cc").over(running), F.col("m")).alias("fc"),
@@ -185,6 +185,35 @@ def ks_and_wasserstein(vc: DataFrame, n_values: dict[str, int], per_range: int =
     )
 
 
+def _bin_of(bins: int) -> Column:
+    """Number of interior edges ``i * ((hi - lo) / bins) + lo`` (i = 1..bins-1) that are <= x."""
+    return F.size(F.filter(
+        F.sequence(F.lit(1), F.lit(bins - 1)),
+        lambda i: i.cast("double") * ((F.col("hi") - F.col("lo")) / F.lit(float(bins))) + F.col("lo") <= F.col("x"),
+    )).cast("long")
+
+
+def scores_by_bin(vc: DataFrame, summary: DataFrame, n_values: dict[str, int], bins: int = 10,
+                  per_range: int = 1_000_000) -> DataFrame:
+    """KS, Wasserstein and histogram parts in one pass over the distinct values.
+
+    Returns ``(feature, bin, gap_max, area, count_base, count_cur)`` with one row
+    per non-empty (feature, bin): at most features x bins rows.  The KS
+    statistic is the largest ``gap_max`` of a feature, the Wasserstein
+    distance the sum of its ``area``, and the counts are the PSI histogram.
+    """
+    steps = cdf_steps(vc, n_values, per_range)
+    edges = summary.where((F.col("n") > 0) & (F.col("m") > 0)).select("feature", "lo", "hi")
+    gap = F.abs(F.col("fb") - F.col("fc"))
+    binned = steps.join(F.broadcast(edges), "feature").withColumn("bin", _bin_of(bins))
+    return binned.groupBy("feature", "bin").agg(
+        F.max(gap).alias("gap_max"),
+        F.sum(gap * F.coalesce(F.col("next_x") - F.col("x"), F.lit(0.0))).alias("area"),
+        F.sum("cb").alias("count_base"),
+        F.sum("cc").alias("count_cur"),
+    )
+
+
 def histogram(vc: DataFrame, summary: DataFrame, bins: int = 10) -> DataFrame:
     """Equal-width bins over the joint kept range, every bin kept.
 
@@ -195,13 +224,7 @@ def histogram(vc: DataFrame, summary: DataFrame, bins: int = 10) -> DataFrame:
     step = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     edges = summary.where((F.col("n") > 0) & (F.col("m") > 0)).select("feature", "lo", "hi")
     # edges: one row per feature, so the broadcast is bounded by the feature count.
-    binned = vc.join(F.broadcast(edges), "feature").select(
-        "feature", "cb", "cc",
-        F.size(F.filter(
-            F.sequence(F.lit(1), F.lit(bins - 1)),
-            lambda i: i.cast("double") * ((F.col("hi") - F.col("lo")) / F.lit(float(bins))) + F.col("lo") <= F.col("x"),
-        )).cast("long").alias("bin"),
-    )
+    binned = vc.join(F.broadcast(edges), "feature").select("feature", "cb", "cc", _bin_of(bins).alias("bin"))
     counts = binned.groupBy("feature", "bin").agg(
         F.sum("cb").alias("count_base"), F.sum("cc").alias("count_cur")
     )
