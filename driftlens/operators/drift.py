@@ -50,12 +50,12 @@ def _if_ok(value: Column) -> Column:
 class NumericComparison:
     """Shared per-value counts of the numeric features of two tables."""
 
-    def __init__(self, base: DataFrame, cur: DataFrame, features=FEATURES, per_range: int = 1_000_000,
-                 bins: int = 10):
+    def __init__(self, base: DataFrame | None, cur: DataFrame | None, features=FEATURES,
+                 per_range: int = 1_000_000, bins: int = 10, counts: DataFrame | None = None):
         self.features = tuple(features)
         self.per_range = per_range
         self.bins = bins
-        self.counts = ecdf.all_value_counts(base, cur, self.features)
+        self.counts = counts if counts is not None else ecdf.all_value_counts(base, cur, self.features)
         # One row per feature: evaluated once and kept as a local relation.
         self.summary = local_copy(ecdf.side_summary(self.counts, self.features).withColumn(
             "status", _status(F.col("n"), F.col("m"))
@@ -142,6 +142,23 @@ class NumericComparison:
         )
 
 
+def segment_drift_scores(base: DataFrame, cur: DataFrame, segment: str, features=FEATURES) -> DataFrame:
+    """``feature_drift_scores`` per value of ``segment`` (for example per camera).
+
+    One row per (segment, feature) seen in either table.
+    """
+    counts = ecdf.segment_value_counts(base, cur, segment, features)
+    keys = sorted(r["feature"] for r in counts.select("feature").distinct().collect())  # segments x features
+    scores = NumericComparison(None, None, keys, counts=counts).scores()
+    parts = F.split(F.col("feature"), r"\|")
+    return scores.select(
+        F.element_at(parts, 1).alias(segment), F.element_at(parts, 2).alias("feature_name"), "*",
+    ).drop("feature").withColumnRenamed("feature_name", "feature").select(
+        segment, "feature", "n", "m", "ks_statistic", "p_value", "ks_drift", "psi", "severity",
+        "wasserstein_normed", "status", "n_dropped",
+    )
+
+
 def severity(psi: Column) -> Column:
     """critical above 0.2, warning above 0.1, else none; NULL stays NULL."""
     return (

@@ -57,6 +57,28 @@ def all_value_counts(base: DataFrame, cur: DataFrame, features) -> DataFrame:
     return materialize(counts)
 
 
+def segment_value_counts(base: DataFrame, cur: DataFrame, segment: str, features) -> DataFrame:
+    """Per-value counts keyed by ``<segment value>|<feature>`` instead of feature.
+
+    Every numeric detector then runs per segment unchanged.  A segment holding
+    a large share of the rows is no hot spot: its values are reduced by the
+    map-side combine, and its ranges are cut like any other key's.
+    """
+    feats = list(features)
+
+    def one(df: DataFrame, side: int) -> DataFrame:
+        seg = F.coalesce(F.col(segment).cast("string"), F.lit("NULL")).alias("_seg")
+        return (df.select(F.lit(side).alias("side"), seg, *[F.col(f).cast("double").alias(f) for f in feats])
+                .unpivot(["side", "_seg"], feats, "_feat", "x")
+                .select("side", F.concat_ws("|", "_seg", "_feat").alias("feature"), "x"))
+
+    counts = one(base, BASE).unionByName(one(cur, CUR)).groupBy("feature", "x").agg(
+        F.count_if(F.col("side") == BASE).alias("cb"),
+        F.count_if(F.col("side") == CUR).alias("cc"),
+    )
+    return materialize(counts)
+
+
 def kept(counts: DataFrame) -> DataFrame:
     """Distinct finite values with their per-side counts."""
     return counts.where(is_finite("x"))

@@ -1,4 +1,4 @@
-"""Drift jobs: baseline_frames (the healthy reference period) against frames."""
+"""Drift jobs: baseline_frames (a healthy period) against frames (production)."""
 
 from __future__ import annotations
 
@@ -62,3 +62,13 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.FrameComparison(*_pair(spark, data_dir)).drift_vote()
+
+
+def device_drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera and feature: KS, PSI with severity and normed Wasserstein, frames against baseline.
+
+    Drift in production rarely hits every camera alike; this localises it.
+    """
+    base, cur = _pair(spark, data_dir)
+    out = drift.segment_drift_scores(base, cur, "device_id")
+    return out.withColumn("device_id", out["device_id"].cast("long"))
