@@ -112,7 +112,9 @@ def _bound(cand: DataFrame, label: str, features, k: int) -> DataFrame:
             F.when(acc["b"].isNull() & (acc["cum"] + e["m"] >= k), e["d"]).otherwise(acc["b"]).alias("b"),
         ),
     )
-    return agg.select(label, "v", "p", "mult", reach["b"].alias("b"))
+    # Should the candidates fall short of k points, search the whole class for
+    # that vector (a huge bound keeps the result exact).
+    return agg.select(label, "v", "p", "mult", F.coalesce(reach["b"], F.lit(2.0 ** 59)).alias("b"))
 
 
 def _level(b: Column) -> Column:

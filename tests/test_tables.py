@@ -237,3 +237,16 @@ def test_label_shift_appends_rows_of_chosen_classes(spark):
     assert all(v is None or math.isnan(v) or v >= 0 for r in added
                for v in (r.mean_intensity, r.contrast, r.sharpness, r.noise_level))
     assert out.where(~F.col("appended")).count() == 400
+
+
+def test_class_knn_exact_when_candidates_fall_short(spark):
+    # One projection neighbour per side cannot reach k = 3 for distinct
+    # vectors, so the search falls back to the whole class and stays exact.
+    df, rows = seed_points(spark, (12, 9), seed=5)
+    got = neighbors.class_knn(df, 3, window=1).collect()
+    expected = brute_knn(rows, 3)
+    mine = {}
+    for r in got:
+        mine.setdefault(r["image_name"], []).append((r["neighbor_rank"], r["neighbor_name"]))
+    assert {k: [n for _, n in sorted(v)] for k, v in mine.items()} == \
+        {k: [n for _, n in v] for k, v in expected.items()}
