@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from driftlens import FEATURES, FRAME_COLUMNS
 from driftlens.functions.columns import normalize_label
 from driftlens.operators import augment, neighbors, perturb, prepare, profile, sampling
+from driftlens.sources.scratch import materialize
 from driftlens.sources.tables import ROW_ID, drop_identity, read_table, read_with_identity
 
 log = logging.getLogger(__name__)
@@ -153,7 +154,8 @@ def augment_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     grown = augment.smote(pts, 12 * pts.count(), seed=SEED)
     rid = F.coalesce(F.col("image_name"), F.sha2(F.to_json(F.struct(*FEATURES, "label")), 256))
     grown = grown.withColumn("_rid", rid)
-    jittered = augment.gaussian_jitter(grown, seed=SEED, id_cols=("_rid",))
+    # The split reads its input several times; write the augmented table once.
+    jittered = materialize(augment.gaussian_jitter(grown, seed=SEED, id_cols=("_rid",)))
     split = sampling.stratified_split(jittered, "label", ["_rid"], ratio=0.7, seed=SEED)
     return split.drop("_rid")
 
