@@ -28,5 +28,5 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = read_table(spark, data_dir, "frames")
     path = os.path.join(work_dir(spark, "csv"), "frames")
     csv_io.write_csv(frames, path)
-    csv_io.write_csv(frames, path)  # writing again replaces the folder
+    csv_io.write_csv(frames, path, replace=True)  # this job's own folder: writing again replaces it
     return csv_io.read_csv(spark, path, frames.schema)

@@ -130,7 +130,8 @@ class MonitorRun:
         base_rows = _model_rows(spark, d, "baseline_frames")
         holdout = _model_rows(spark, d, "holdout_frames")
         fitted = classify.train_forest(base_rows)
-        base_path = models.save_model(fitted.model, os.path.join(self.root, "models", self.run_id, "baseline"))
+        base_path = models.save_model(fitted.model, os.path.join(self.root, "models", self.run_id, "baseline"),
+                                      replace=True)  # a rerun of this run id replaces its models
         base_m = _metrics_row(fitted.model, holdout, fitted.classes)
 
         comp = drift.FrameComparison(read_table(spark, d, "baseline_frames"), read_table(spark, d, "frames"))
@@ -165,7 +166,8 @@ class MonitorRun:
             drawn = flagged.where("_picked").select("label", *FEATURES)
             adaptation = base_rows.select("label", *FEATURES).unionByName(drawn)
             new = classify.train_forest(adaptation)
-            new_path = models.save_model(new.model, os.path.join(self.root, "models", self.run_id, "retrained"))
+            new_path = models.save_model(new.model, os.path.join(self.root, "models", self.run_id, "retrained"),
+                                         replace=True)
             new_m = _metrics_row(new.model, cur)
             delta = round(new_m["accuracy"], 4) - round(base_m["accuracy"], 4)
             result.update(training_samples=new.n_train, retrained_accuracy=new_m["accuracy"],

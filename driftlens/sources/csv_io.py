@@ -25,9 +25,15 @@ _OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` to the folder ``path`` (replaced if present) with a header line."""
-    df.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` to the folder ``path`` with a header line.
+
+    With ``replace`` an earlier folder at ``path`` is replaced; otherwise an
+    existing folder is an error, so a caller never loses data it did not ask
+    to overwrite.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    df.write.mode(mode).options(**_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -52,6 +52,9 @@ def test_csv_roundtrip_exact(spark, scratch):
     df = spark.createDataFrame(rows, "frame_id long, label string, captured_at timestamp, x double, y double")
     path = os.path.join(scratch, "csv")
     csv_io.write_csv(df, path)
+    with pytest.raises(Exception):
+        csv_io.write_csv(df, path)
+    csv_io.write_csv(df, path, replace=True)
     back = sorted(csv_io.read_csv(spark, path, df.schema).collect(), key=lambda r: (r.frame_id, r.x))
     want = sorted(df.collect(), key=lambda r: (r.frame_id, r.x))
     for a, b in zip(back, want):
