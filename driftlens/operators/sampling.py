@@ -29,6 +29,7 @@ from driftlens.functions.random import uniform
 
 BUCKETS = 4096
 MAX_BROADCAST_GROUPS = 100_000
+MAX_RANKED_ROWS = 1_000_000
 
 
 def round_half_even(x: Column) -> Column:
@@ -86,6 +87,41 @@ def _cutoffs(keyed: DataFrame, k_of_n, id_cols: Sequence[str]) -> DataFrame:
     )
 
 
+def _single_cutoff(keyed: DataFrame, k_of_n, id_cols: Sequence[str]):
+    """The (u, ids) row of the k-th smallest key of an ungrouped table, or None.
+
+    Bucket counts are a small table brought to the driver; the crossing
+    bucket is split a second time only when it holds more than
+    MAX_RANKED_ROWS rows, so the final ranking never exceeds that bound.
+    """
+    counts = {r["_b"]: r["_c"] for r in keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c")).collect()}
+    n = sum(counts.values())
+    k = keyed.sparkSession.range(1).select(k_of_n(F.lit(n).cast("long")).cast("long")).first()[0]
+    if k <= 0 or n == 0:
+        return None
+    k = min(k, n)
+    rows = keyed.select("_b", "_b2", "_u", *id_cols)
+    before = 0
+    for b in sorted(counts):
+        if before + counts[b] >= k:
+            break
+        before += counts[b]
+    need = k - before
+    inside = rows.where(F.col("_b") == b)
+    if counts[b] > MAX_RANKED_ROWS:
+        sub = {r["_b2"]: r["_c"] for r in inside.groupBy("_b2").agg(F.count(F.lit(1)).alias("_c")).collect()}
+        before = 0
+        for b2 in sorted(sub):
+            if before + sub[b2] >= need:
+                break
+            before += sub[b2]
+        need -= before
+        inside = inside.where(F.col("_b2") == b2)
+    order = [F.col("_u")] + [F.col(c) for c in id_cols]
+    ranked = inside.withColumn("_rn", F.row_number().over(Window.orderBy(*order)))
+    return ranked.where(F.col("_rn") == need).select("_u", *id_cols).first()
+
+
 def flag_smallest(
     df: DataFrame,
     k_of_n,
@@ -104,20 +140,19 @@ def flag_smallest(
     identically and no copy of the table is written.
     """
     keyed = _keyed(df, seed, salt, id_cols, by)
-    cut = _cutoffs(keyed, k_of_n, id_cols)
     mine = F.struct(*[F.col("_u")] + [F.col(c) for c in id_cols])
     if not by:
         # One group: its cutoff is a single row, compared as a literal.
-        rows = cut.collect()
-        if not rows:
+        c = _single_cutoff(keyed, k_of_n, id_cols)
+        if c is None:
             flagged = keyed.withColumn(flag, F.lit(False))
         else:
-            c = rows[0]["_cut"]
             lit = F.struct(F.lit(float(c["_u"])).alias("_u"), *[
-                F.lit(c[i + 1]).cast(keyed.schema[name].dataType).alias(name) for i, name in enumerate(id_cols)
+                F.lit(c[name]).cast(keyed.schema[name].dataType).alias(name) for name in id_cols
             ])
             flagged = keyed.withColumn(flag, mine <= lit)
     else:
+        cut = _cutoffs(keyed, k_of_n, id_cols)
         flagged = _join_small(keyed, cut, "_g", "left").withColumn(
             flag, F.coalesce(mine <= F.col("_cut"), F.lit(False))).drop("_cut")
     return flagged.drop("_u", "_b", "_b2", "_g")

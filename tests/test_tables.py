@@ -250,3 +250,11 @@ def test_class_knn_exact_when_candidates_fall_short(spark):
         mine.setdefault(r["image_name"], []).append((r["neighbor_rank"], r["neighbor_name"]))
     assert {k: [n for _, n in sorted(v)] for k, v in mine.items()} == \
         {k: [n for _, n in v] for k, v in expected.items()}
+
+
+def test_sample_exact_refined_buckets_match(spark, monkeypatch):
+    df = spark.createDataFrame(ids(3000), "rid long, key long")
+    plain = {r.rid for r in sampling.sample_exact(df, 0.37, 11, ["rid"]).collect()}
+    monkeypatch.setattr(sampling, "MAX_RANKED_ROWS", 0)  # force the second bucket level
+    refined = {r.rid for r in sampling.sample_exact(df, 0.37, 11, ["rid"]).collect()}
+    assert plain == refined and len(plain) == round(0.37 * 3000)
