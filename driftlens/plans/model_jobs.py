@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,20 +126,29 @@ class MonitorRun:
         self.run_id = run_id or uuid.uuid4().hex
         self.history_path = os.path.join(self.root, "history")
 
-    def run(self) -> dict:
-        spark, d = self.spark, self.data_dir
-        base_rows = _model_rows(spark, d, "baseline_frames")
-        holdout = _model_rows(spark, d, "holdout_frames")
-        fitted = classify.train_forest(base_rows)
-        base_path = models.save_model(fitted.model, os.path.join(self.root, "models", self.run_id, "baseline"),
-                                      replace=True)  # a rerun of this run id replaces its models
-        base_m = _metrics_row(fitted.model, holdout, fitted.classes)
-
-        comp = drift.FrameComparison(read_table(spark, d, "baseline_frames"), read_table(spark, d, "frames"))
+    def _drift(self):
+        """KS, PSI, dataset share and vote rows: all small summaries."""
+        comp = drift.FrameComparison(read_table(self.spark, self.data_dir, "baseline_frames"),
+                                     read_table(self.spark, self.data_dir, "frames"))
         ks = comp.numeric.ks().select("feature", "p_value").collect()
         ps = comp.numeric.psi().select("feature", "psi").collect()
         ds = comp.dataset_drift().collect()[0]
         vote = comp.drift_vote().collect()[0]
+        return ks, ps, ds, vote
+
+    def run(self) -> dict:
+        spark, d = self.spark, self.data_dir
+        base_rows = _model_rows(spark, d, "baseline_frames")
+        holdout = _model_rows(spark, d, "holdout_frames")
+        # The drift tests are many small jobs and the forest fit a few wide
+        # ones; submitting both from two threads keeps the cores busy.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            pending = pool.submit(self._drift)
+            fitted = classify.train_forest(base_rows)
+            base_path = models.save_model(fitted.model, os.path.join(self.root, "models", self.run_id, "baseline"),
+                                          replace=True)  # a rerun of this run id replaces its models
+            base_m = _metrics_row(fitted.model, holdout, fitted.classes)
+            ks, ps, ds, vote = pending.result()
 
         rows = [
             ("baseline", "param", "n_estimators", float(classify.NUM_TREES), str(classify.NUM_TREES)),
