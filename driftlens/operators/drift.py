@@ -229,11 +229,12 @@ def numeric_as_categories(counts: DataFrame) -> DataFrame:
     ).groupBy("column", "value").agg(F.sum("cb").alias("cb"), F.sum("cc").alias("cc"))
 
 
-def categorical_stats(counts: DataFrame, columns) -> DataFrame:
+def categorical_stats(counts: DataFrame, columns, success: str | None = None) -> DataFrame:
     """Chi-square, two-proportion z and Jensen-Shannon per column from category counts.
 
     ``counts`` holds ``(column, value, cb, cc)`` with NULL as a value; NULL is
-    dropped and counted.
+    dropped and counted.  The z test compares the shares of ``success``
+    (default: the largest baseline category of each column).
     """
     spark = counts.sparkSession
     kept = counts.where(F.col("value").isNotNull())
@@ -241,7 +242,8 @@ def categorical_stats(counts: DataFrame, columns) -> DataFrame:
         F.sum(F.when(F.col("value").isNotNull(), F.col("cb")).otherwise(0)).alias("n"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("cc")).otherwise(0)).alias("m"),
         F.sum(F.when(F.col("value").isNull(), F.col("cb") + F.col("cc")).otherwise(0)).alias("n_dropped"),
-        F.max(F.when(F.col("value").isNotNull() & (F.col("cb") > 0), F.col("value"))).alias("success"),
+        (F.lit(success) if success is not None else
+         F.max(F.when(F.col("value").isNotNull() & (F.col("cb") > 0), F.col("value")))).alias("success"),
     )
     # totals has one row per compared column: a bounded broadcast.
     j = kept.join(F.broadcast(totals), "column")
@@ -305,7 +307,7 @@ def chi_square(base: DataFrame, cur: DataFrame, alpha: float = CATEGORICAL_ALPHA
 def proportion_z_test(base: DataFrame, cur: DataFrame, column: str = "ir_mode",
                       alpha: float = CATEGORICAL_ALPHA) -> DataFrame:
     cols = {column: F.col(column).cast("string")}
-    s = categorical_stats(category_counts(base, cur, cols), [column])
+    s = categorical_stats(category_counts(base, cur, cols), [column], success="true")
     return s.select(
         "column", "n", "m", "share_base", "share_cur", "z",
         F.col("z_p_value").alias("p_value"),

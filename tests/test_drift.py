@@ -165,3 +165,10 @@ def test_vote_reasons(spark):
     none = spark.createDataFrame([(False,)] * 4, "drift_detected boolean")
     r = drift.drift_vote_from(none, psi.where("false"), ds).first()
     assert r["reason"] == "No significant drift detected" and r["votes"] == 0
+
+
+def test_proportion_z_uses_share_of_true(spark):
+    b = spark.createDataFrame([(False,)] * 40, "ir_mode boolean")
+    c = spark.createDataFrame([(True,)] * 10 + [(False,)] * 30, "ir_mode boolean")
+    r = drift.proportion_z_test(b, c).first()
+    assert r["share_base"] == 0.0 and r["share_cur"] == 0.25 and r["z"] > 0
