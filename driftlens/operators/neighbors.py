@@ -117,6 +117,11 @@ def _bound(cand: DataFrame, label: str, features, k: int) -> DataFrame:
     return agg.select(label, "v", "p", "mult", F.coalesce(reach["b"], F.lit(2.0 ** 59)).alias("b"))
 
 
+def _empty(points: DataFrame) -> DataFrame:
+    return points.sparkSession.createDataFrame(
+        [], "image_name string, neighbor_rank bigint, neighbor_name string, distance double")
+
+
 def _level(b: Column) -> Column:
     """Smallest power-of-two exponent with 2^lvl >= b, clamped to [-40, 60]."""
     raw = F.ceil(F.log2(F.greatest(b, F.lit(2.0 ** -40))))
@@ -152,6 +157,8 @@ def class_knn(points: DataFrame, k: int, label: str = "label", name: str = "imag
     """
     features = list(features)
     points = points.select(name, label, *features)
+    if k < 1:
+        return _empty(points)
     w = _projection(points, features)
     vecs = materialize(_vectors(points, label, name, features, k + 1).withColumn("p", _proj(w, features)))
     cand = _candidates(vecs, label, features, window)
@@ -188,6 +195,8 @@ def class_knn_approx(points: DataFrame, k: int, label: str = "label", name: str
 
     features = list(features)
     points = points.select(name, label, *features)
+    if k < 1:
+        return _empty(points)
     base_w = _projection(points, features)
     rnd = _random.Random(seed)
     dirs = [base_w]

@@ -123,16 +123,20 @@ def class_balance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return augment.class_balance_plan(pts, 12 * pts.count())
 
 
+def _neighbour_count(points: DataFrame) -> int:
+    """k = min(3, smallest class size - 1), from one row per class."""
+    sizes = [r["n"] for r in points.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()]
+    return min(3, min(sizes) - 1) if sizes else 0
+
+
 def class_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = seed_points(spark, data_dir)
-    k = augment.class_balance_plan(pts, 12 * pts.count()).first()["k"]
-    return neighbors.class_knn(pts, k)
+    return neighbors.class_knn(pts, max(_neighbour_count(pts), 0))
 
 
 def class_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = seed_points(spark, data_dir)
-    k = augment.class_balance_plan(pts, 12 * pts.count()).first()["k"]
-    return neighbors.class_knn_approx(pts, k)
+    return neighbors.class_knn_approx(pts, max(_neighbour_count(pts), 0))
 
 
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
