@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftlens.llm import decontaminate, jaccard_join, packing, token_counts, toxicity, url_rules
+from driftlens.llm import (
+    decontaminate, jaccard_join, license_scan, line_dedup, packing, personal_data, spot_signatures, token_counts, toxicity,
+    url_rules,
+)
 from driftlens.llm.url_rules import UrlRule
 from driftlens.sources.tables import read_table
 
@@ -80,3 +83,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir), keep=["doc_id"])
     return scored.select("doc_id", is_held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    counts = map(count, personal_data.PATTERNS)
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_list("base"), 256).alias("base_sha256"),
+                        personal_data.span_list("spans").alias("spans"))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences each document names."""
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+                        F.array_join("phrase_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat others."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
+
+
+def neighbour_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are."""
+    return spot_signatures.compare_neighbours(read_table(spark, data_dir, "documents"))
