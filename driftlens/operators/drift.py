@@ -247,16 +247,17 @@ def categorical_stats(counts: DataFrame, columns, success: str | None = None) ->
     )
     # totals has one row per compared column: a bounded broadcast.
     j = kept.join(F.broadcast(totals), "column")
-    e = F.col("cb").cast("double") * F.col("m") / F.col("n")
-    pshare = F.col("cb").cast("double") / F.col("n")
-    qshare = F.col("cc").cast("double") / F.col("m")
+    # A side without a kept value leaves shares NULL, not a division by zero.
+    e = F.try_divide(F.col("cb").cast("double") * F.col("m"), F.col("n"))
+    pshare = F.try_divide(F.col("cb").cast("double"), F.col("n"))
+    qshare = F.try_divide(F.col("cc").cast("double"), F.col("m"))
     mid = (pshare + qshare) / F.lit(2.0)
     stats = j.groupBy("column").agg(
         F.count_if(F.col("cb") > 0).alias("n_base_categories"),
         F.count_if((F.col("cb") == 0) & (F.col("cc") > 0)).alias("n_new"),
-        F.sum(F.when(F.col("cb") > 0, (F.col("cc") - e) * (F.col("cc") - e) / e)).alias("chi"),
-        F.sum(F.when(pshare > 0, pshare * F.log(pshare / mid)).otherwise(F.lit(0.0))).alias("kl_p"),
-        F.sum(F.when(qshare > 0, qshare * F.log(qshare / mid)).otherwise(F.lit(0.0))).alias("kl_q"),
+        F.sum(F.when(F.col("cb") > 0, F.try_divide((F.col("cc") - e) * (F.col("cc") - e), e))).alias("chi"),
+        F.sum(F.when(pshare > 0, pshare * F.log(F.try_divide(pshare, mid))).otherwise(F.lit(0.0))).alias("kl_p"),
+        F.sum(F.when(qshare > 0, qshare * F.log(F.try_divide(qshare, mid))).otherwise(F.lit(0.0))).alias("kl_q"),
         F.sum(F.when(F.col("value") == F.col("success"), F.col("cb")).otherwise(0)).alias("succ_b"),
         F.sum(F.when(F.col("value") == F.col("success"), F.col("cc")).otherwise(0)).alias("succ_c"),
     )
@@ -272,12 +273,12 @@ def categorical_stats(counts: DataFrame, columns, success: str | None = None) ->
     ).withColumn("status", _status(F.col("n"), F.col("m")))
     statistic = F.when(F.col("n_new") > 0, F.lit(float("inf"))).otherwise(F.coalesce(F.col("chi"), F.lit(0.0)))
     dof = F.col("n_base_categories") - 1
-    share_b = F.col("succ_b").cast("double") / F.col("n")
-    share_c = F.col("succ_c").cast("double") / F.col("m")
-    pooled = (F.col("succ_b") + F.col("succ_c")).cast("double") / (F.col("n") + F.col("m"))
+    share_b = F.try_divide(F.col("succ_b").cast("double"), F.col("n"))
+    share_c = F.try_divide(F.col("succ_c").cast("double"), F.col("m"))
+    pooled = F.try_divide((F.col("succ_b") + F.col("succ_c")).cast("double"), F.col("n") + F.col("m"))
     z = F.when((pooled <= 0) | (pooled >= 1), F.lit(0.0)).otherwise(
-        (share_c - share_b)
-        / F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.lit(1.0) / F.col("n") + F.lit(1.0) / F.col("m")))
+        F.try_divide(share_c - share_b, F.sqrt(
+            pooled * (F.lit(1.0) - pooled) * (F.try_divide(F.lit(1.0), F.col("n")) + F.try_divide(F.lit(1.0), F.col("m")))))
     )
     js = F.sqrt(F.greatest((F.col("kl_p") + F.col("kl_q")) / F.lit(2.0), F.lit(0.0)))
     return out.select(

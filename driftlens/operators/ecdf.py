@@ -104,17 +104,19 @@ def side_summary(counts: DataFrame, features) -> DataFrame:
         F.min(x).alias("lo"),
         F.max(x).alias("hi"),
         F.sum(cb * x).alias("_sb"),
-        F.sum(cb * x * x).alias("_qb"),
         F.sum(cc * x).alias("_sc"),
     )
     mean_b = F.try_divide(F.col("_sb"), F.col("n"))
-    var_b = F.try_divide(F.col("_qb"), F.col("n")) - mean_b * mean_b
     out = agg.select(
         "feature", "n", "m", "n_dropped", "n_values", "n_distinct_base", "lo", "hi",
         mean_b.alias("mean_base"),
         F.try_divide(F.col("_sc"), F.col("m")).alias("mean_cur"),
-        F.when(F.col("n") > 0, F.sqrt(F.greatest(var_b, F.lit(0.0)))).alias("std_base"),
     )
+    # Squared distances from the mean, in a second pass: a difference of large squares would lose the spread.
+    means = F.broadcast(out.select("feature", "n", "mean_base"))
+    spread = counts.join(means, "feature").groupBy("feature").agg(
+        F.sqrt(F.try_divide(F.sum(cb * (x - F.col("mean_base")) * (x - F.col("mean_base"))), F.max("n"))).alias("std_base"))
+    out = out.join(F.broadcast(spread), "feature", "left")
     rows = {r["feature"]: r for r in out.collect()}  # one row per feature
     empty = (0, 0, 0, 0, 0, None, None, None, None, None)
     data = [(f, *(tuple(rows[f])[1:] if f in rows else empty)) for f in features]
@@ -145,7 +147,7 @@ def count_at_most(arr: Column, x: Column, steps: int) -> Column:
 def range_cuts(vc: DataFrame, n_values: dict[str, int], per_range: int) -> DataFrame | None:
     """Per feature, approximate quantile cuts of its distinct values so that each
     range holds about ``per_range`` values; None when every feature fits one range."""
-    ranges = {f: min(4096, max(1, -(-n // per_range))) for f, n in n_values.items()}
+    ranges = {f: max(1, -(-n // per_range)) for f, n in n_values.items()}
     if all(r == 1 for r in ranges.values()):
         return None
     most = max(ranges.values())

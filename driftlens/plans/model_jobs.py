@@ -18,7 +18,7 @@ from driftlens import FEATURES
 from driftlens.functions.columns import all_finite
 from driftlens.operators import classify, drift, prepare, sampling
 from driftlens.sources import history, models
-from driftlens.sources.scratch import spread, work_dir
+from driftlens.sources.scratch import shared_dir, spread, work_dir
 from driftlens.sources.tables import ROW_ID, read_table, read_with_identity
 
 SEED = 42
@@ -124,7 +124,7 @@ class MonitorRun:
         self.data_dir = data_dir
         self.root = root or work_dir(spark, "monitor")
         self.run_id = run_id or uuid.uuid4().hex
-        self.history_path = os.path.join(self.root, "history")
+        self.history_path = shared_dir(spark, "run-history") if root is None else os.path.join(self.root, "history")
 
     def _drift(self):
         """KS, PSI, dataset share and vote rows: all small summaries."""
@@ -205,7 +205,11 @@ def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = MonitorRun(spark, data_dir).run()
+    """Retrain and evaluate the model if the drift vote asks for it; otherwise nothing is fitted."""
+    frames = [read_table(spark, data_dir, name) for name in ("baseline_frames", "frames")]
+    voted = drift.FrameComparison(*frames).drift_vote().first()["retrain"]
+    r = MonitorRun(spark, data_dir).run() if voted else {"retrained": False, **dict.fromkeys(
+        ("training_samples", "retrained_accuracy", "retrained_f1_weighted", "accuracy_delta"))}
     return spark.createDataFrame(
         [(r["retrained"], r["training_samples"], r["retrained_accuracy"], r["retrained_f1_weighted"],
           r["accuracy_delta"])],
@@ -219,12 +223,12 @@ def run_history(spark: SparkSession, data_dir: str, run_id: str = "drift-run") -
     comp = drift.FrameComparison(read_table(spark, data_dir, "baseline_frames"), read_table(spark, data_dir, "frames"))
     scores = comp.numeric.ks().select("feature", "ks_statistic", "p_value").join(
         comp.numeric.psi().select("feature", "psi"), "feature").join(
-        comp.numeric.wasserstein().select("feature", "wasserstein"), "feature")
+        comp.numeric.wasserstein().select("feature", "wasserstein_normed"), "feature")
     metrics = scores.select(F.explode(F.array(
         F.struct(F.format_string("ks_%s_statistic", "feature").alias("name"), F.col("ks_statistic").alias("v")),
         F.struct(F.format_string("ks_%s_p_value", "feature").alias("name"), F.col("p_value").alias("v")),
         F.struct(F.format_string("psi_%s", "feature").alias("name"), F.col("psi").alias("v")),
-        F.struct(F.format_string("wasserstein_%s", "feature").alias("name"), F.col("wasserstein").alias("v")),
+        F.struct(F.format_string("wasserstein_%s", "feature").alias("name"), F.col("wasserstein_normed").alias("v")),
     )).alias("e")).select(
         F.lit("drift").alias("stage"), F.lit("metric").alias("kind"), "e.name",
         F.col("e.v").alias("num_value"), F.lit(None).cast("string").alias("str_value"),
@@ -236,9 +240,8 @@ def run_history(spark: SparkSession, data_dir: str, run_id: str = "drift-run") -
         "reason": F.col("reason"),
     })
     rows = metrics.unionByName(vote_metric).unionByName(vote_params)
-    path = os.path.join(work_dir(spark, "history"), "runs")
+    path = shared_dir(spark, "run-history")
     history.append_history(rows, path, run_id)
-    history.append_history(rows, path, run_id)  # a rerun of the same id replaces, never duplicates
     return history.read_history(spark, path, run_id)
 
 
@@ -248,7 +251,7 @@ def detector_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rules = perturb.rules_from_table(read_table(spark, data_dir, "shift_rules"))
     cur = read_with_identity(spark, data_dir, "frames")
-    stressed = perturb.perturb(cur, rules, list(ROW_ID), SEED).drop(*ROW_ID, "appended", "spiked")
+    stressed = perturb.perturb(cur, rules, list(ROW_ID), SEED).drop(ROW_ID[1], "appended", "spiked")
     comp = drift.FrameComparison(read_table(spark, data_dir, "baseline_frames"), stressed)
     ks = comp.numeric.ks().agg(F.lit("ks").alias("layer"), F.count_if("drift_detected").alias("flagged"),
                                F.count(F.lit(1)).alias("compared"))

@@ -4,14 +4,15 @@ profiling, sampling, balancing and perturbation."""
 from __future__ import annotations
 
 import logging
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftlens import FEATURES, FRAME_COLUMNS
 from driftlens.functions.columns import normalize_label
 from driftlens.operators import augment, neighbors, perturb, prepare, profile, sampling
-from driftlens.sources.scratch import materialize
+from driftlens.sources.scratch import materialize, work_dir
 from driftlens.sources.tables import ROW_ID, drop_identity, read_table, read_with_identity
 
 log = logging.getLogger(__name__)
@@ -61,10 +62,9 @@ def clip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     codes, unseen = prepare.encode_labels(_frames(spark, data_dir, "baseline_frames"), _frames(spark, data_dir))
-    report = unseen.orderBy(F.desc("n_current")).limit(20).collect()
-    if report:
-        log.warning("current labels without a baseline code (top %d): %s", len(report),
-                    [(r["label"], r["n_current"]) for r in report])
+    path = os.path.join(work_dir(spark, "labels"), "unseen")
+    unseen.write.parquet(path)
+    log.warning("current labels without a baseline code, with their counts, are in %s", path)
     return codes
 
 
@@ -156,7 +156,10 @@ def augment_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pts = seed_points(spark, data_dir)
     grown = augment.smote(pts, 12 * pts.count(), seed=SEED)
-    rid = F.coalesce(F.col("image_name"), F.sha2(F.to_json(F.struct(*FEATURES, "label")), 256))
+    content = F.sha2(F.to_json(F.struct(*FEATURES, "label")), 256)
+    # Equal synthetic rows are told apart by their number, so they can land on different sides.
+    copy = F.row_number().over(Window.partitionBy("image_name", "label", *FEATURES).orderBy("label"))
+    rid = F.coalesce(F.col("image_name"), F.concat_ws("-", content, copy.cast("string")))
     grown = grown.withColumn("_rid", rid)
     # The split reads its input several times; write the augmented table once.
     jittered = materialize(augment.gaussian_jitter(grown, seed=SEED, id_cols=("_rid",)))

@@ -32,6 +32,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "driftlens", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """The folder ``<checkpoint dir>/driftlens/<name>``, the same for every run."""
+    return os.path.join(os.path.dirname(work_dir(spark, name)), name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage of a result that several later steps reuse.
 

@@ -1,20 +1,20 @@
 """Read the parquet tables a job works on.
 
 Tables live as ``<data_dir>/<name>.parquet``.  Frame tables can carry a row
-identity taken from the parquet file and the row's position in it
-(``_metadata.row_index``): it tells apart exact copies of a row, does not
-depend on how Spark splits the files into partitions, and costs no shuffle.
+identity: the frame's id and, for frames that were sent again, the number of
+the copy.  Copies are equal, so it does not matter which is which, and draws
+that hash this identity do not depend on how the table is stored.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-ROW_ID = ("_src_file", "_src_row")
-"""Hidden columns that identify a physical row of a parquet-backed table."""
+ROW_ID = ("frame_id", "_copy")
+"""Columns that identify a row of a frame table."""
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,15 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def with_row_identity(df: DataFrame) -> DataFrame:
-    """Add ``_src_file`` (hash of the file path) and ``_src_row`` (row index in the file).
-
-    Must be applied directly to a DataFrame read from parquet files.
-    """
-    return df.select(
-        "*",
-        F.xxhash64(F.col("_metadata.file_path")).alias(ROW_ID[0]),
-        F.col("_metadata.row_index").alias(ROW_ID[1]),
-    )
+    """Add ``_copy``: 1 for a frame's first row, 2 for the next equal one, and so on."""
+    return df.withColumn(ROW_ID[1], F.row_number().over(Window.partitionBy(ROW_ID[0]).orderBy(ROW_ID[0])))
 
 
 def read_with_identity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,4 +35,4 @@ def read_with_identity(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 
 def drop_identity(df: DataFrame) -> DataFrame:
-    return df.drop(*ROW_ID)
+    return df.drop(ROW_ID[1])

@@ -35,19 +35,21 @@ def frame_stream(spark: SparkSession, folder: str, schema: T.StructType, files_p
 
 def start_hourly_profile(stream: DataFrame, output: str, checkpoint: str, rules: DataFrame | None = None,
                          alerts_output: str | None = None, features=FEATURES, origin: dt.datetime = ORIGIN,
-                         lateness: str = "2 hours") -> StreamingQuery:
+                         trigger: dict | None = None) -> StreamingQuery:
     """Hourly row counts and finite-value means; with ``rules``, also rule alerts per hour.
 
     Profile rows ``(batch_id, feature, n_rows, mean, alert)`` go to ``output``
     (alert: the noise_level mean above 4000); rule hits
     ``(batch_id, rule_id, feature, mean, threshold)`` go to ``alerts_output``.
+    Late rows correct their hour at any time: the state is one row per hour, so no
+    watermark has to bound it.  ``trigger`` holds the arguments of Spark's trigger; by
+    default the backlog is read and the stream stops.
     """
     sums = []
     for f in features:
         sums += [F.sum(F.when(is_finite(f), F.col(f))).alias(f"_s_{f}"),
                  F.count(F.when(is_finite(f), F.lit(1))).alias(f"_c_{f}")]
-    hourly = (stream.withWatermark("received_at", lateness)
-              .groupBy(F.window("received_at", "1 hour").alias("w"))
+    hourly = (stream.groupBy(F.window("received_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("n_rows"), *sums))
     rule_rows = None
     if rules is not None:
@@ -67,13 +69,14 @@ def start_hourly_profile(stream: DataFrame, output: str, checkpoint: str, rules:
         (prof.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(output))
         if rule_rows is not None and alerts_output is not None:
-            hits = threshold_hits(prof, rule_rows)
+            # An hour without hits gets one empty row, which replaces the hits it had before.
+            hits = prof.select("batch_id").distinct().join(threshold_hits(prof, rule_rows), "batch_id", "left")
             (hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(alerts_output))
         prof.unpersist()
 
     return (hourly.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def threshold_hits(profile: DataFrame, rules: DataFrame) -> DataFrame:
@@ -110,7 +113,8 @@ def read_profile(spark: SparkSession, output: str) -> DataFrame:
 
 def read_hits(spark: SparkSession, output: str) -> DataFrame:
     schema = "rule_id bigint, feature string, mean double, threshold double, batch_id bigint"
-    return spark.read.schema(schema).parquet(output).select("batch_id", "rule_id", "feature", "mean", "threshold")
+    hits = spark.read.schema(schema).parquet(output).where("rule_id is not null")
+    return hits.select("batch_id", "rule_id", "feature", "mean", "threshold")
 
 
 def read_sink(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
