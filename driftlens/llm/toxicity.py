@@ -176,9 +176,20 @@ def _with_marks(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
             .where((F.col("evidence") >= MIN_EVIDENCE) & (odds >= MIN_ODDS)))
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One text of those that share their smallest long-word hash: copies are no further evidence."""
+    sample = sample.dropDuplicates(["text"])
+    rare = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{9,}"), 0), lambda w: F.xxhash64(w))
+    sample = sample.withColumn("rare", rare)
+    for mask in (0, 0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x2545F4914F6CDD1D):
+        least = F.array_min(F.transform("rare", lambda h: h.bitwiseXOR(F.lit(mask))))
+        sample = sample.withColumn("least", F.coalesce(least, F.xxhash64("text"))).dropDuplicates(["least"])
+    return sample.drop("rare", "least").persist()
+
+
 def _lexicon(sample: DataFrame) -> TermTrie:
     """Words and stems that mark the toxic documents of ``sample(text, toxic)``."""
-    sample = sample.dropDuplicates(["text"])  # copies are no further evidence
+    sample = _without_copies(sample)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
     totals = sample.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).first()
     toxic, clean = totals["toxic"] or 0, totals["all"] - (totals["toxic"] or 0)
@@ -201,6 +212,7 @@ def _lexicon(sample: DataFrame) -> TermTrie:
              .select(F.col("toxic").alias("bad"), (1 - F.col("toxic")).alias("good"), F.explode("terms").alias("term"))
              .groupBy("term").agg(*sums))
     marks = _with_marks(exact, toxic, clean).select("term", "evidence").collect()
+    sample.unpersist()
     chosen: list[str] = []
     for row in sorted(marks, key=lambda r: (-r.evidence, r.term[-1] == "*", -len(r.term), r.term)):
         stem = row.term.rstrip("*")
