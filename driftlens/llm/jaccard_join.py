@@ -33,9 +33,12 @@ from driftlens.llm.text_arrays import SPACED_WORDS, Words, find_words, mix, run_
 from driftlens.sources.scratch import materialize
 
 LISTS = 40
-"""Blocks of a set that are looked up.  Smaller sets have no more than that, so no link is
-lost; of longer sets at a similarity of just 0.9, two in ten million pairs agree in fewer
+"""Blocks of a set that are looked up.  Smaller sets have no more than that; of longer sets at a similarity of just 0.9, two in ten million pairs agree in fewer
 than two of 40 blocks, and are missed unless other links connect them."""
+DIVISIONS = 8
+"""How often small sets are cut into blocks, each time differently, while all blocks together are
+no more than ``LISTS``.  Empty blocks are no evidence and have no list, so one division could miss
+a link between small sets."""
 CLASS_RATIO = Fraction(3, 2)
 """Sets are blocked alike when their sizes are within this ratio."""
 UNIT = 1000
@@ -93,20 +96,29 @@ class Blocks:
                                   (sizes > 0) & (sizes >= np.floor(least[kind] * float(self.threshold))))
             if not len(sets):
                 continue
-            count = self.count[kind[sets]]
-            used = np.minimum(count, LISTS)
-            slot = np.append(0, np.cumsum(used))
-            length = sizes[sets]
-            at = np.repeat(bounds[sets] - np.append(0, np.cumsum(length))[:-1], length) + np.arange(length.sum())
-            owner = np.repeat(np.arange(len(sets)), length)
-            block = ((hashes[at] >> np.uint64(32)) % count[owner].astype(np.uint64)).astype(np.int64)
-            seen = block < used[owner]
-            sums = np.zeros(slot[-1], np.uint64)
-            np.add.at(sums, slot[owner[seen]] + block[seen], mix(hashes[at[seen]]))
-            which = np.repeat(np.arange(len(sets)), used)
-            place = (np.arange(slot[-1]) - slot[which] + (kind[sets][which] << 20)).astype(np.uint64)
-            keys.append(mix(sums + mix(place)).astype(np.int64))
-            owners.append(sets[which])
+            for division in range(DIVISIONS):
+                count = self.count[kind[sets]]
+                if division:  # small sets only
+                    sets = sets[(division + 1) * count <= LISTS]
+                    count = self.count[kind[sets]]
+                if not len(sets):
+                    break
+                used = np.minimum(count, LISTS)
+                slot = np.append(0, np.cumsum(used))
+                length = sizes[sets]
+                at = np.repeat(bounds[sets] - np.append(0, np.cumsum(length))[:-1], length) + np.arange(length.sum())
+                owner = np.repeat(np.arange(len(sets)), length)
+                spread = mix(hashes[at] + np.uint64(division)) >> np.uint64(32)
+                block = (spread % count[owner].astype(np.uint64)).astype(np.int64)
+                seen = block < used[owner]
+                target = slot[owner[seen]] + block[seen]
+                sums = np.zeros(slot[-1], np.uint64)
+                np.add.at(sums, target, mix(hashes[at[seen]]))
+                filled = np.bincount(target, minlength=slot[-1]) > 0
+                which = np.repeat(np.arange(len(sets)), used)
+                place = np.arange(slot[-1]) - slot[which] + (kind[sets][which] << 20) + (division << 32)
+                keys.append(mix(sums + mix(place.astype(np.uint64))).astype(np.int64)[filled])
+                owners.append(sets[which][filled])
         if not keys:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         return np.concatenate(keys), np.concatenate(owners)
