@@ -10,8 +10,8 @@ Exact search without comparing all pairs of a class:
    size per class.  Within a range, the ``window`` nearest vectors in
    projection order on each side are candidates; the distance at which their
    multiplicities reach k bounds the true k-th neighbour distance ``b``.
-3. Verification is a band join: every vector within ``b`` of the query in
-   projection is fetched through fixed-width cells of the projection axis,
+3. Verification is a band join: every vector within ``b`` (and an allowance
+   for rounding) of the query in projection is fetched through fixed-width cells of the projection axis,
    and candidates farther than ``b`` are dropped.  This set provably holds
    all true neighbours; ranking by (distance, name) then gives the result.
 
@@ -162,22 +162,26 @@ def class_knn(points: DataFrame, k: int, label: str = "label", name: str = "imag
     w = _projection(points, features)
     vecs = materialize(_vectors(points, label, name, features, k + 1).withColumn("p", _proj(w, features)))
     cand = _candidates(vecs, label, features, window)
-    bounds = materialize(_bound(cand, label, features, k).withColumn("lvl", _level(F.col("b"))))
-    # Multi-resolution cells on the projection axis: a query with bound b
-    # uses cells of width 2^lvl >= b, so its band touches at most three cells
+    # Projected gaps are rounded in proportion to the features, so the band is a little wider than b.
+    size = sum(F.abs(F.col(f"v.{f}")) for f in features)
+    bounds = materialize(_bound(cand, label, features, k)
+                         .withColumn("reach", F.col("b") * (1 + 1e-9) + size * 1e-12)
+                         .withColumn("lvl", _level(F.col("reach"))))
+    # Multi-resolution cells on the projection axis: a query
+    # uses cells of width 2^lvl >= reach, so its band touches at most three cells
     # and dense regions (small bounds) get fine cells.  Data vectors are
     # indexed at every level some query of their class uses (a small set).
     levels = bounds.groupBy(label).agg(F.array_sort(F.collect_set("lvl")).alias("lvls"))
     width = F.pow(F.lit(2.0), F.col("lvl"))
     q = bounds.select(
-        label, "v", "p", "b", "lvl",
-        F.explode(F.sequence(F.floor((F.col("p") - F.col("b")) / width).cast("long"),
-                             F.floor((F.col("p") + F.col("b")) / width).cast("long"))).alias("cell"),
+        label, "v", "p", "b", "reach", "lvl",
+        F.explode(F.sequence(F.floor((F.col("p") - F.col("reach")) / width).cast("long"),
+                             F.floor((F.col("p") + F.col("reach")) / width).cast("long"))).alias("cell"),
     )
     data = vecs.join(F.broadcast(levels), label).select(
         label, F.col("v").alias("u"), F.col("p").alias("pu"), "names", F.explode("lvls").alias("lvl"),
     ).withColumn("cell", F.floor(F.col("pu") / width).cast("long"))
-    pairs = q.join(data, [label, "lvl", "cell"]).where(F.abs(F.col("pu") - F.col("p")) <= F.col("b"))
+    pairs = q.join(data, [label, "lvl", "cell"]).where(F.abs(F.col("pu") - F.col("p")) <= F.col("reach"))
     pairs = pairs.withColumn("d", _dist("v", "u", features)).where(F.col("d") <= F.col("b"))
     return _rank_names(pairs.select(label, "v", "d", "names"), points, label, name, k)
 

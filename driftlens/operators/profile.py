@@ -84,3 +84,39 @@ def mean_shift(base: DataFrame, cur: DataFrame, features=FEATURES) -> DataFrame:
         F.when(both, F.lit(100.0) * (F.col("mean_cur") - F.col("mean_base"))
                / (F.col("mean_base") + F.lit(1e-9))).alias("shift_pct"),
     )
+
+
+def mean_change_causes(base: DataFrame, cur: DataFrame, features=FEATURES) -> DataFrame:
+    """Per feature, how much of the change in mean comes from the class mix and how much from the readings.
+
+    A value counts when it is finite, its row has a label and the class has such values in both
+    tables; ``n_left_out`` counts the others.  ``mix_effect`` weighs the change of each class's share
+    with its mean over both tables, ``reading_effect`` the change of its mean with its share over both;
+    together they are ``mean_change``.  The three are NULL for a feature without a counted value.
+    """
+    def one(df: DataFrame, side: int) -> DataFrame:
+        return df.select(
+            F.lit(side).alias("side"), F.nullif(normalize_label("label"), F.lit("")).alias("class"),
+            *[F.col(f).cast("double").alias(f) for f in features],
+        ).unpivot(["side", "class"], list(features), "feature", "x")
+
+    usable = is_finite("x") & F.col("class").isNotNull()
+    sides = {"b": usable & (F.col("side") == ecdf.BASE), "a": usable & (F.col("side") == ecdf.CUR)}
+    classes = one(base, ecdf.BASE).unionByName(one(cur, ecdf.CUR)).groupBy("feature", "class").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(rows).alias(f"n_{s}") for s, rows in sides.items()],
+        *[F.avg(F.when(rows, F.col("x"))).alias(s) for s, rows in sides.items()],
+    )
+    counted = (F.col("n_b") > 0) & (F.col("n_a") > 0)
+    total = Window.partitionBy("feature")  # one row per class
+    share = lambda n: F.try_divide(F.col(n), F.sum(F.when(counted, F.col(n))).over(total))
+    shares = classes.withColumns({"p": share("n_b"), "q": share("n_a")})
+    p, q, b, a = (F.col(c) for c in "pqba")
+    effects = shares.groupBy("feature").agg(
+        F.sum(F.when(counted, q * a - p * b)).alias("mean_change"),
+        F.sum(F.when(counted, (q - p) * (a + b) / 2)).alias("mix_effect"),
+        F.sum(F.when(counted, (a - b) * (p + q) / 2)).alias("reading_effect"),
+        F.sum(F.when(counted, F.col("n") - F.col("n_b") - F.col("n_a")).otherwise(F.col("n"))).alias("n_left_out"),
+    )
+    names = ecdf.feature_list(base.sparkSession, features)
+    return names.join(effects, "feature", "left").withColumn("n_left_out", F.coalesce("n_left_out", F.lit(0)).cast("bigint"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftlens.operators import drift
+from driftlens.operators import drift, profile
 from driftlens.sources.tables import read_table
 
 
@@ -72,3 +72,8 @@ def device_drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     base, cur = _pair(spark, data_dir)
     out = drift.segment_drift_scores(base, cur, "device_id")
     return out.withColumn("device_id", out["device_id"].cast("long"))
+
+
+def drift_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, the change in mean split into a part from the class mix and a part from the readings."""
+    return profile.mean_change_causes(*_pair(spark, data_dir))

@@ -1,10 +1,12 @@
 """Inputs that once gave wrong results: sides without values, large offsets, long records, moved files."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from driftlens import FEATURES
-from driftlens.operators import classify, drift, sampling
+from driftlens.operators import classify, drift, neighbors, profile, sampling
 from driftlens.sources import landing
 from driftlens.sources.tables import ROW_ID, with_row_identity
 
@@ -55,3 +57,29 @@ def test_metrics_of_no_rows_count_zero(spark):
     counts = classify.confusion_counts(none)
     assert classify.classification_metrics(counts).first()["n"] == 0
     assert {r["support"] for r in classify.classification_report(counts).collect()} == {0}
+
+
+def test_points_on_a_line_keep_all_neighbours(spark):
+    points = [(f"p{i:02}", "clear", *[0.1 * (i + 1) * w for w in (1.0, 2.0, 3.0, 4.0)]) for i in range(60)]
+    table = spark.createDataFrame(points, "image_name string, label string, " + ", ".join(f"{f} double" for f in FEATURES))
+    found = {(r["image_name"], r["neighbor_rank"]): r["neighbor_name"] for r in neighbors.class_knn(table, 3).collect()}
+    expected = {}
+    for name, _, *x in points:
+        others = sorted((math.sqrt(sum((a - b) ** 2 for a, b in zip(x, y))), other) for other, _, *y in points if other != name)
+        expected |= {(name, rank): other for rank, (_, other) in enumerate(others[:3], 1)}
+    assert found == expected
+
+
+def test_change_in_mean_splits_into_mix_and_readings(spark):
+    def table(rows):
+        return spark.createDataFrame([(label, *[x] * 4) for label, x in rows],
+                                     "label string, " + ", ".join(f"{f} double" for f in FEATURES))
+
+    base = table([("x", 10.0), (" X ", 10.0), ("y", 20.0), ("y", 20.0), (None, 5.0), ("only here", 7.0)])
+    current = table([("x", 12.0), ("y", 20.0), ("y", 20.0), ("Y", 20.0), ("y", float("nan")), ("", 3.0)])
+    rows = profile.mean_change_causes(base, current).collect()
+    assert {r["feature"] for r in rows} == set(FEATURES)
+    for r in rows:
+        assert (r["mix_effect"], r["reading_effect"], r["mean_change"]) == pytest.approx((2.25, 0.75, 3.0))
+        assert r["n_left_out"] == 4
+    assert {(r["mean_change"], r["n_left_out"]) for r in profile.mean_change_causes(base, current.limit(0)).collect()} == {(None, 6)}
