@@ -110,6 +110,14 @@ def test_repeated_lines_go(spark):
                      3: (None, 0), 4: ("", 0), 5: ("short\nshort", 0)}
 
 
+def test_lines_with_one_edit_in_the_middle_go(spark):
+    draw = random.Random(13)
+    lines = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)] for n in range(10, 31)]
+    edited = [[*line[: len(line) // 2], line[len(line) // 2][:3] + "#" + line[len(line) // 2][4:], *line[len(line) // 2 + 1:]] for line in lines]
+    texts = ["\n".join(map(" ".join, version)) for version in (lines, edited)]
+    assert [r.n_dropped for r in line_dedup.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [0, 21]
+
+
 def test_tokens_and_windows_match_the_tokenizer(spark):
     definition = jobs.tokenizer_text()
     tokenizer = Tokenizer.from_str(definition)
