@@ -118,6 +118,13 @@ def test_lines_with_one_edit_in_the_middle_go(spark):
     assert [r.n_dropped for r in line_dedup.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [0, 21]
 
 
+def test_similar_lines_meet_among_many_that_share_a_passage(spark):
+    passage = " ".join(prose(14, 70))
+    own = [prose(200 + i, 30) for i in range(60)]
+    texts = [f"{passage} {' '.join(words)}" for words in own] + [f"{passage} {' '.join([*words[:-1], 'edit'])}" for words in own]
+    assert [r.n_dropped for r in line_dedup.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [0] * 60 + [1] * 60
+
+
 def test_tokens_and_windows_match_the_tokenizer(spark):
     definition = jobs.tokenizer_text()
     tokenizer = Tokenizer.from_str(definition)
