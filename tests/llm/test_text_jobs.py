@@ -104,10 +104,10 @@ def test_groups_of_near_copies_match_brute_force(spark):
 
 def test_repeated_lines_go(spark):
     line, near = " ".join(prose(8, 60)), " ".join(prose(8, 60)[:-1] + ["edit"])
-    texts = [f"intro\n{line}", f"{line}\nintro\n{' '.join(prose(9, 30))}", f"{near}\nown line number three here", None, "", "short\nshort"]
+    texts = [f"intro\n{line}", f"{line}\nintro\n{' '.join(prose(9, 30))}", f"{near}\nown line number three here", None, "", "short\n\nshort\n"]
     found = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
-    assert found == {0: (texts[0], 0), 1: (texts[1].split("\n", 1)[1], 1), 2: ("own line number three here", 1),
-                     3: (None, 0), 4: ("", 0), 5: ("short\nshort", 0)}
+    assert found == {0: (texts[0], 0), 1: (texts[1].split("\n")[2], 2), 2: ("own line number three here", 1),
+                     3: (None, 0), 4: ("", 0), 5: ("short\n\n", 1)}
 
 
 def test_lines_with_one_edit_in_the_middle_go(spark):
