@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftlens.llm import (
-    decontaminate, jaccard_join, license_scan, line_dedup, packing, personal_data, spot_signatures, token_counts, toxicity,
-    url_rules,
+    best_fit, decontaminate, jaccard_join, license_scan, line_dedup, packing, personal_data, spot_signatures, token_alignment,
+    token_counts, toxicity, url_rules,
 )
 from driftlens.llm.url_rules import UrlRule
+from driftlens.sources.scratch import materialize
 from driftlens.sources.tables import read_table
 
 SITE_RULES = (
@@ -45,9 +46,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"), size=3, threshold=0.9)
 
 
-def tokenizer_text(folder: str | None = None) -> str:
-    """The byte-level tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+def tokenizer_text(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The tokenizer ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -66,6 +67,29 @@ def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def best_fit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in as few windows of 2048 tokens as best fit finds; only longer ones are cut."""
+    pieces = best_fit.cut_documents(read_table(spark, data_dir, "documents"), tokenizer_text(name="word_bpe_49k.json"))
+    placed = best_fit.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The piece tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual their links are."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = token_alignment.align_tokens(docs, tokenizer_text(), piece_model(), keep=["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    rated = token_alignment.rate_links(materialize(
+        aligned.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("bigint").alias("n_links"), digest, "links")))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """A fifth of all documents, by their id, whose labels are only used to measure a model."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
