@@ -12,10 +12,13 @@ import json
 from collections.abc import Callable
 
 import numpy as np
+import regex
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from driftlens.llm.text_arrays import SPACED_WORDS, span_hashes
+from driftlens.llm.token_ids import byte_symbols
 
 REMEMBERED = 1_000_000
 """Chunks that a task keeps; when there are more, it starts afresh."""
@@ -72,11 +75,22 @@ class SpacedCoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        added = [t for t in json.loads(definition)["added_tokens"] if t["lstrip"] or t["rstrip"] or t["single_word"]]
-        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        if added or encode(" \t\n\v\f\r") or encode("a b") != encode("a") + encode("b"):
+        settings = json.loads(definition)
+        added = [t for t in settings["added_tokens"] if t["lstrip"] or t["rstrip"] or t["single_word"]]
+        if added or self._alone(" \t\n\v\f\r") or self._alone("a b") != self._alone("a") + self._alone("b"):
             raise ValueError("only tokenizers that drop white space can be used")
-        self.table = ChunkTable(lambda words: [encode(word) for word in words])
+        self.merger = WordMerger(settings) if WordMerger.fits(settings) else None
+        self.table = ChunkTable(self._encode)
+
+    def _alone(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        if self.merger is None:
+            return [self._alone(word) for word in words]
+        plain = [self.merger.takes(word) for word in words]
+        merged = iter(self.merger.encode([word for word, p in zip(words, plain) if p]))
+        return [next(merged) if p else self._alone(word) for word, p in zip(words, plain)]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and the bounds of each text's part."""
@@ -85,6 +99,52 @@ class SpacedCoder:
         return ids, np.append(0, np.cumsum(counts))[np.searchsorted(starts, offsets)]
 
 
+class WordMerger:
+    """Merges the bytes of Latin words for tokenizers that lower-case them and mark their ends.
+
+    The end of a word is written as a zero byte.  It merges with the byte before it first of all,
+    as the tokens of single bytes at a word's end have the smallest ids, and then the merges
+    follow in the order of their ids.
+    """
+
+    LATIN = regex.compile(r"[!-~\u00a1-\u024f]+")
+    """Characters that composition leaves as they are and that are lower-cased one by one."""
+
+    @staticmethod
+    def fits(settings: dict) -> bool:
+        steps = [s["type"] for part in ("normalizer", "pre_tokenizer")
+                 for s in ((settings[part] or {}).get("normalizers") or (settings[part] or {}).get("pretokenizers") or [])]
+        model = settings["model"]
+        if steps != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] or model["end_of_word_suffix"] != "</w>":
+            return False
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+        merged = [model["vocab"][a.removesuffix("</w>") + b] for a, b in pairs]
+        single = [i for token, i in model["vocab"].items() if len(token.removesuffix("</w>")) == 1]
+        return merged == sorted(merged) and max(single) < merged[0]
+
+    def __init__(self, settings: dict):
+        special = [regex.escape(t["content"]) for t in settings["added_tokens"]]
+        self.special = regex.compile("|".join(special) or r"(?!)")
+        self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        byte_of = {c: b for b, c in byte_symbols().items()}
+        names = [t["content"] for t in settings["added_tokens"]]
+        ranks = {bytes(byte_of[c] for c in token.removesuffix("</w>")) + b"\0" * token.endswith("</w>"): i
+                 for token, i in settings["model"]["vocab"].items() if token not in names}
+        self.merger = tiktoken.Encoding("words", pat_str="[^\0 ]+\0| ", mergeable_ranks=ranks, special_tokens={})
+        self.blank = ranks[b" "]
+
+    def takes(self, word: str) -> bool:
+        return self.LATIN.fullmatch(word) is not None and not self.special.search(word)
+
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word.  All are merged in one call, with a blank between them."""
+        if not words:
+            return []
+        ids = np.array(self.merger.encode_ordinary(self.split.sub("\\g<0>\0", " ".join(words).lower())), np.uint32)
+        flat, bounds = ids.tolist(), [-1, *np.flatnonzero(ids == self.blank).tolist(), len(ids)]
+        return [flat[a + 1: b] for a, b in zip(bounds, bounds[1:])]
+
+
 @functools.lru_cache(maxsize=1)
 def spaced_coder(definition: str) -> SpacedCoder:
     """The coder of a tokenizer file's text, built once per Python worker."""

@@ -22,8 +22,8 @@ from driftlens.llm.chunk_ids import PieceCoder, piece_coder
 from driftlens.llm.text_arrays import text_slices
 from driftlens.llm.token_ids import TokenCoder
 
-PART_BYTES = 1_000_000
-ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, links array<struct<a:int,b:int>>"
+PART_BYTES = 250_000
+ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>"
 
 
 class _Sides:
@@ -114,7 +114,7 @@ def _align_slice(texts: pa.Array, data: np.ndarray, offsets: np.ndarray, sides:
     ends = np.frombuffer(written.buffers()[1], np.int32)[np.append(0, np.cumsum(n_a + n_b))].tolist()
     body = bytes(written.buffers()[2] or b"")
     groups = [body[x: max(x, y - 1)].decode() for x, y in zip(ends, ends[1:])]
-    linked = pa.StructArray.from_arrays([pa.array(a_ids[link_a], pa.int32()), pa.array(b_ids[link_b], pa.int32())], ["a", "b"])
+    linked = pa.array(a_ids[link_a] << 32 | b_ids[link_b])
     return [*(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)), pa.array(groups, pa.string()),
             pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_groups)), pa.int32()), linked)]
 
@@ -127,8 +127,8 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, *, text: str = "
     The second one puts a blank before a text, so the first one gets the text with a blank too.
     Strings of special tokens are ordinary text.  ``n_a`` and ``n_b`` count tokens and
     ``n_groups`` groups.  ``groups`` holds their ids, as in ``7,8|9;10|11,12``: groups are
-    separated by semicolons, the two sides by a bar.  ``links`` has the ids of the two tokens
-    that end each group.
+    separated by semicolons, the two sides by a bar.  ``links`` has the two tokens that end each
+    group, as the id of side a times 2**32 plus that of side b.
 
     A text that is null or empty, or whose tokens do not give back its bytes, has no tokens:
     counts of 0, an empty string and no links.  Rows that repeat are aligned each for itself.
@@ -150,19 +150,16 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     pairs as both vocabularies have characters, whatever the size of the table, and they are
     sent to all tasks.
     """
-    counts = aligned.select(F.explode("links").alias("x")).groupBy("x.a", "x.b").count().toPandas()
-    best = counts["count"] == counts.groupby("b")["count"].transform("max")
-    keys = counts["a"].to_numpy(np.int64) << 32 | counts["b"].to_numpy(np.int64)
-    order = np.argsort(keys)
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").count().toPandas().astype(np.int64).sort_values("link")
+    best = counts["count"] == counts.groupby(counts["link"] % 2**32)["count"].transform("max")
     shared = aligned.sparkSession.sparkContext.broadcast(
-        (keys[order], best.to_numpy(np.int64)[order], counts["count"].to_numpy(np.int64)[order]))
+        (counts["link"].to_numpy(), best.to_numpy(np.int64), counts["count"].to_numpy()))
 
     def rate(batches):
         keys, best, counts = shared.value
         for batch in batches:
             links = batch.column(batch.num_columns - 1)
-            a, b = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in links.flatten().flatten())
-            at = np.searchsorted(keys, a << 32 | b)
+            at = np.searchsorted(keys, links.flatten().to_numpy())
             bounds = np.append(0, np.cumsum(pc.list_value_length(links).to_numpy()))
             sums = (np.append(0, np.cumsum(x[at]))[bounds] for x in (best, counts))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array(np.diff(x), pa.int64()) for x in sums)], names)

@@ -80,6 +80,13 @@ class PieceTable:
         return self.keys[at] == keys, at
 
 
+def byte_symbols() -> dict[int, str]:
+    """The character that stands for each byte in the vocabularies of byte-level tokenizers."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class TokenCoder:
     """Ids that a byte-level BPE tokenizer gives to texts, without special tokens of its own."""
 
@@ -94,9 +101,7 @@ class TokenCoder:
         if merged != sorted(merged):
             raise ValueError("merges must come in the order of their ids")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in printable]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        byte_of = {symbol: b for b, symbol in byte_symbols().items()}
         ranks = {bytes(byte_of[c] for c in symbols): i for symbols, i in model["vocab"].items()
                  if symbols not in self.special}
         self.merger = tiktoken.Encoding("pieces", pat_str=r"\n|[^\n]+", mergeable_ranks=ranks, special_tokens={})
