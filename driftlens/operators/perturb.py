@@ -69,8 +69,8 @@ def label_shift(df: DataFrame, classes: Sequence[str], frac: float, id_cols: Seq
                 appended: str = "appended") -> DataFrame:
     """Every row (``appended`` false) plus ``round(frac * K)`` jittered copies drawn from the chosen classes.
 
-    Copies keep their source's other columns; their identity columns are
-    replaced by the draw number so later seeded steps tell them apart.
+    Copies keep their source's other columns.  If several columns identify a row, the last one
+    numbers equal ids; copies get negative numbers there, so later seeded steps tell them apart.
     """
     features = list(features)
     pool = df.where(normalize_label(label).isin(list(classes)))
@@ -81,9 +81,8 @@ def label_shift(df: DataFrame, classes: Sequence[str], frac: float, id_cols: Seq
         for f in features
     }
     copies = drawn.withColumns(jitter)
-    copies = copies.withColumns({id_cols[0]: F.lit(-1).cast(df.schema[id_cols[0]].dataType)}) if len(id_cols) > 1 else copies
     if len(id_cols) > 1:
-        copies = copies.withColumn(id_cols[1], F.col("draw_no").cast(df.schema[id_cols[1]].dataType))
+        copies = copies.withColumn(id_cols[-1], (-1 - F.col("draw_no")).cast(df.schema[id_cols[-1]].dataType))
     copies = copies.drop("draw_no").withColumn(appended, F.lit(True))
     return df.withColumn(appended, F.lit(False)).unionByName(copies)
 

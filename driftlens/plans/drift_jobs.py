@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from driftlens.operators import drift, profile
+from driftlens.operators import drift, profile, spoofing
+from driftlens.operators import joint_drift as joint
+from driftlens.sources.scratch import work_dir
 from driftlens.sources.tables import read_table
 
 
@@ -77,3 +81,19 @@ def device_drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, the change in mean split into a part from the class mix and a part from the readings."""
     return profile.mean_change_causes(*_pair(spark, data_dir))
+
+
+def joint_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a classifier tells current frames from baseline frames by all features together."""
+    return joint.joint_drift(*_pair(spark, data_dir))
+
+
+def quarantine_spoofed_frames(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write frames whose readings look spoofed to ``quarantine`` and count them per camera.
+
+    By default the table goes to a new folder in the shared folder.
+    """
+    base, frames = _pair(spark, data_dir)
+    suspect = spoofing.looks_spoofed(spoofing.healthy_bounds(base))
+    frames.where(suspect).write.parquet(quarantine or os.path.join(work_dir(spark, "quarantine"), "frames"))
+    return spoofing.suspects_by_device(frames, suspect)

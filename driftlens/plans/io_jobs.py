@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftlens.sources import csv_io, landing
+from driftlens.sources import csv_io, discovery, landing
 from driftlens.sources.scratch import work_dir
 from driftlens.sources.tables import read_table
 
@@ -30,3 +30,12 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_io.write_csv(frames, path)
     csv_io.write_csv(frames, path, replace=True)  # this job's own folder: writing again replaces it
     return csv_io.read_csv(spark, path, frames.schema)
+
+
+def discover_landing_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load all landing files as one typed table without a declared schema, and report its columns.
+
+    The table is written to ``table``, by default to a new folder in the shared folder.
+    """
+    files = read_table(spark, data_dir, "landing_files")
+    return discovery.load_untyped(files, table or os.path.join(work_dir(spark, "landing"), "records"))

@@ -59,9 +59,16 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.classification_report(confusion_matrix(spark, data_dir))
 
 
-def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_baseline(spark: SparkSession, data_dir: str) -> classify.FittedForest:
+    """Fit the baseline forest, save it and record its path for later jobs."""
     fitted = classify.train_forest(_model_rows(spark, data_dir, "baseline_frames"))
-    models.save_model(fitted.model, os.path.join(work_dir(spark, "models"), "baseline"))
+    path = models.save_model(fitted.model, os.path.join(work_dir(spark, "models"), "baseline"))
+    models.record_model(spark, "baseline", data_dir, path)
+    return fitted
+
+
+def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = fit_baseline(spark, data_dir)
     forest = classify.forest_of(fitted.model)
     return spark.createDataFrame(
         [(fitted.n_train, fitted.classes, forest.getNumTrees, forest.getOrDefault("maxDepth"))],
@@ -70,29 +77,55 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = classify.train_forest(_model_rows(spark, data_dir, "baseline_frames"))
+    """The class of every current frame by the recorded baseline forest; nothing is fitted."""
     frames = read_table(spark, data_dir, "frames").where(all_finite(FEATURES))
-    return classify.predict(fitted.model, frames, keep=("frame_id",))
+    return classify.predict(models.load_newest(spark, "baseline", data_dir), frames, keep=("frame_id",))
 
 
 def baseline_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = classify.train_forest(_model_rows(spark, data_dir, "baseline_frames"))
-    models.save_model(fitted.model, os.path.join(work_dir(spark, "models"), "baseline"))
+    fitted = fit_baseline(spark, data_dir)
     m = _metrics_row(fitted.model, _model_rows(spark, data_dir, "holdout_frames"), fitted.classes)
     return spark.createDataFrame([(fitted.n_train, m["n"], m["accuracy"], m["f1_weighted"])],
                                  "n_train bigint, n_eval bigint, accuracy double, f1_weighted double")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = classify.train_forest(_model_rows(spark, data_dir, "baseline_frames"))
-    path = models.save_model(fitted.model, os.path.join(work_dir(spark, "models"), "baseline"))
-    reloaded = models.load_model(path)
+def scored_before_saving(spark: SparkSession, data_dir: str) -> str:
+    """Fit and record the baseline forest, and store the current frames with its predictions; returns their path."""
+    fitted = fit_baseline(spark, data_dir)
     frames = read_table(spark, data_dir, "frames").where(all_finite(FEATURES)).select("frame_id", *FEATURES)
-    first = fitted.model.transform(spread(frames)).select("frame_id", *FEATURES, F.col("prediction").alias("_p1"))
-    both = reloaded.transform(first).select(
-        "frame_id", F.col("_p1").alias("prediction"), F.col("prediction").alias("prediction_reloaded")
-    )
-    return both
+    path = os.path.join(work_dir(spark, "scored"), "frames")
+    classify.predict(fitted.model, frames, keep=("frame_id", *FEATURES)).write.parquet(path)
+    return path
+
+
+def score_again(spark: SparkSession, data_dir: str, scored: str) -> DataFrame:
+    """Predictions stored at ``scored`` next to those of the recorded model, loaded from where it was saved."""
+    rows = spark.read.parquet(scored).withColumnRenamed("prediction", "_before")
+    again = classify.predict(models.load_newest(spark, "baseline", data_dir), rows, keep=("frame_id", "_before"))
+    return again.select("frame_id", F.col("_before").alias("prediction"), F.col("prediction").alias("prediction_reloaded"))
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a saved model predicts as it did before; the second job knows it only by its record."""
+    return score_again(spark, data_dir, scored_before_saving(spark, data_dir))
+
+
+def model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of capture, how well the recorded baseline forest still classifies production frames.
+
+    ``accuracy_change`` is against its accuracy on the clean holdout frames.  Rows count for the
+    metrics if their features are finite and their label is one that the model knows.
+    """
+    model = models.load_newest(spark, "baseline", data_dir)
+    known = F.col("label").isin(models.class_names(model))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("captured_at") / 86_400_000_000).cast("int")).alias("day")
+    frames = read_table(spark, data_dir, "frames")
+    scored = model.transform(spread(prepare.model_rows(frames).where(known).select(day, "label", *FEATURES)))
+    metrics = classify.metrics_by(scored.groupBy("day", "label", "prediction").agg(F.count(F.lit(1)).alias("n_rows")), "day")
+    clean = _metrics_row(model, _model_rows(spark, data_dir, "holdout_frames").where(known))["accuracy"]
+    return (frames.groupBy(day).agg(F.count(F.lit(1)).alias("n_rows")).join(metrics, "day", "left")
+            .select("day", "n_rows", F.coalesce("n", F.lit(0)).alias("n_eval"), "accuracy", "f1_weighted",
+                    (F.col("accuracy") - F.lit(clean).cast("double")).alias("accuracy_change")))
 
 
 def model_comparison_heldout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +148,8 @@ def model_comparison_heldout(spark: SparkSession, data_dir: str) -> DataFrame:
 class MonitorRun:
     """One monitoring run: baseline model, drift tests, vote, retraining if voted.
 
-    Every fitted model is saved and its path recorded; all parameters and
-    metrics go to the history table, partitioned by run id.
+    Every fitted model is saved and its path recorded.  All parameters and metrics go to the
+    history table, where each stage is a run of its own, ``<run_id>-<stage>``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None):
@@ -126,6 +159,9 @@ class MonitorRun:
         self.run_id = run_id or uuid.uuid4().hex
         self.history_path = shared_dir(spark, "run-history") if root is None else os.path.join(self.root, "history")
 
+    def stage_id(self, stage: str) -> str:
+        return f"{self.run_id}-{stage}"
+
     def _drift(self):
         """KS, PSI, dataset share and vote rows: all small summaries."""
         comp = drift.FrameComparison(read_table(self.spark, self.data_dir, "baseline_frames"),
@@ -184,19 +220,17 @@ class MonitorRun:
                           retrained_f1_weighted=new_m["f1_weighted"], accuracy_delta=delta)
             rows += [
                 ("retrained", "param", "training_samples", float(new.n_train), str(new.n_train)),
-                ("retrained", "param", "parent_drift_run_id", None, self.run_id),
-                ("retrained", "param", "parent_baseline_run_id", None, self.run_id),
+                ("retrained", "param", "parent_drift_run_id", None, self.stage_id("drift")),
+                ("retrained", "param", "parent_baseline_run_id", None, self.stage_id("baseline")),
                 ("retrained", "param", "model_path", None, new_path),
                 ("retrained", "metric", "retrained_accuracy", new_m["accuracy"], None),
                 ("retrained", "metric", "retrained_f1_weighted", new_m["f1_weighted"], None),
                 ("retrained", "metric", "accuracy_delta", delta, None),
             ]
         rec = spark.createDataFrame(
-            [(s, k, n, None if v is None else float(v), t) for s, k, n, v, t in rows],
-            "stage string, kind string, name string, num_value double, str_value string",
-        )
-        history.append_history(rec, self.history_path, self.run_id)
-        result["history"] = history.read_history(spark, self.history_path, self.run_id)
+            [(self.stage_id(s), s, k, n, None if v is None else float(v), t) for s, k, n, v, t in rows], history.HISTORY_SCHEMA)
+        history.append_history(rec, self.history_path)
+        result["history"] = history.read_history(spark, self.history_path, *{self.stage_id(r[0]) for r in rows})
         return result
 
 

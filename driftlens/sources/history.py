@@ -31,18 +31,22 @@ def param_rows(df: DataFrame, stage: str, names_values: dict[str, "F.Column"], n
     )
 
 
-def append_history(rows: DataFrame, path: str, run_id: str) -> None:
-    """Write ``rows`` for ``run_id`` into the history table at ``path``, replacing that run only."""
+def append_history(rows: DataFrame, path: str, run_id: str | None = None) -> None:
+    """Write the rows of ``run_id`` into the history table at ``path``, replacing that run only.
+
+    Without ``run_id``, the rows name their runs in a column of that name.
+    """
     out = rows.select(
-        F.lit(run_id).alias("run_id"), "stage", "kind", "name",
+        F.col("run_id") if run_id is None else F.lit(run_id).alias("run_id"), "stage", "kind", "name",
         F.col("num_value").cast("double"), F.col("str_value").cast("string"),
     )
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
 
 
-def read_history(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
+def read_history(spark: SparkSession, path: str, *run_ids: str) -> DataFrame:
+    """The rows of the given runs, or of all."""
     df = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    if run_id is not None:
-        df = df.where(F.col("run_id") == run_id)
+    if run_ids:
+        df = df.where(F.col("run_id").isin(*run_ids))
     return df.select("run_id", "stage", "kind", "name", "num_value", "str_value")

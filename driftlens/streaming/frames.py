@@ -88,12 +88,13 @@ def threshold_hits(profile: DataFrame, rules: DataFrame) -> DataFrame:
     return j.where(F.coalesce(holds, F.lit(False))).select("batch_id", "rule_id", "feature", "mean", "threshold")
 
 
-def start_batch_sink(stream: DataFrame, output: str, checkpoint: str, origin: dt.datetime = ORIGIN) -> StreamingQuery:
+def start_batch_sink(stream: DataFrame, output: str, checkpoint: str, origin: dt.datetime = ORIGIN,
+                     trigger: dict | None = None) -> StreamingQuery:
     """Write every arriving row under its hour's ``batch_id``.
 
     Rows land in ``output/batch_id=<hour>/epoch=<micro-batch>``; a retried
     micro-batch overwrites exactly the partitions it wrote before, and a
-    restart resumes after the last committed micro-batch.
+    restart resumes after the last committed micro-batch.  ``trigger`` is as for the hourly profile.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -103,7 +104,7 @@ def start_batch_sink(stream: DataFrame, output: str, checkpoint: str, origin: dt
          .partitionBy("batch_id", "epoch").parquet(output))
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+            .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_profile(spark: SparkSession, output: str) -> DataFrame:

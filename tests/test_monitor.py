@@ -47,12 +47,14 @@ def test_monitor_run_branches(spark, scratch, shift, retrain):
     out = run.run()
     assert out["retrained"] is retrain
     rows = {(r.stage, r.name): r for r in out["history"].collect()}
+    assert {(r.stage, r.run_id) for r in rows.values()} == {(stage, f"r1-{stage}") for stage, _ in rows}
     assert rows[("baseline", "n_estimators")].num_value == 150
     assert rows[("drift", "retrain")].str_value == ("true" if retrain else "false")
     assert 0.0 <= rows[("baseline", "accuracy")].num_value <= 1.0
     if retrain:
         assert rows[("retrained", "training_samples")].num_value == 400 + round(0.3 * 300)
-        assert rows[("retrained", "parent_drift_run_id")].str_value == "r1"
+        assert rows[("retrained", "parent_drift_run_id")].str_value == "r1-drift"
+        assert rows[("retrained", "parent_baseline_run_id")].str_value == "r1-baseline"
         assert os.path.exists(rows[("retrained", "model_path")].str_value.replace("file:", ""))
         delta = rows[("retrained", "accuracy_delta")].num_value
         acc = rows[("retrained", "retrained_accuracy")].num_value
@@ -60,7 +62,7 @@ def test_monitor_run_branches(spark, scratch, shift, retrain):
     else:
         assert not any(stage == "retrained" for stage, _ in rows)
     again = model_jobs.MonitorRun(spark, data, root=os.path.join(scratch, "mon"), run_id="r1").run()
-    assert history.read_history(spark, run.history_path, "r1").count() == again["history"].count() == len(rows)
+    assert history.read_history(spark, run.history_path).count() == again["history"].count() == len(rows)
 
 
 def test_gaussian_jitter_law(spark):
