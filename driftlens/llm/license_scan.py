@@ -4,7 +4,9 @@ All pairs of neighbouring words of a text are joined with the word pairs of a fe
 templates.  A pair that stands at word ``i`` of the text and ``j`` of a template votes for
 the diagonal ``i - j``.  A template that occurs word for word gathers all its pairs on one
 diagonal.  Where words were added or left out, the votes move to a neighbouring diagonal,
-so for longer notices close diagonals are merged before their share of the template decides.
+so for longer notices close diagonals are merged.  The span around the strongest of them is
+then verified: only pairs that stand there in the order of the template count, each once, and
+their share of the template decides.
 """
 
 from __future__ import annotations
@@ -62,6 +64,18 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
+def _pairs_in_order(diagonals: str, begins: str) -> Column:
+    """How many pairs of a template follow each other in the span that begins at ``begins``, give or take some words."""
+    near = F.filter(diagonals, lambda x: F.abs(x["diagonal"] - F.col(begins)) <= 2 * DRIFT)
+    pairs = F.array_sort(F.flatten(F.transform(near, lambda x: F.transform(
+        x["ats"], lambda at: F.struct(at.cast("bigint").alias("at"), (x["diagonal"] + at).alias("place"))))))
+    state = lambda at, place, n: F.struct(at.cast("bigint").alias("at"), place.cast("bigint").alias("place"), n.alias("n"))
+    start = state(F.lit(-1), F.lit(-1), F.lit(0))
+    follows = lambda last, x: (x["at"] > last["at"]) & (x["place"] > last["place"])
+    return F.aggregate(pairs, start, lambda last, x: F.when(
+        follows(last, x), state(x["at"], x["place"], last["n"] + 1)).otherwise(last), lambda last: last["n"])
+
+
 def scan_licenses(docs: DataFrame, phrases: Sequence[Template] = PHRASES, notices: Sequence[Template] = NOTICES, *,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs`` with the licences its text names.
@@ -95,14 +109,15 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[Template] = PHRASES, notice
     text_key, template_key = ["row", "doc", "n_words"], ["template", "label", "exact", "base", "size"]
     votes = (rolling.join(F.broadcast(pairs), ["a", "b"])
              .groupBy(*text_key, *template_key, (F.col("place") - F.col("at")).alias("diagonal"))
-             .agg(F.count_distinct("at").alias("votes")))
+             .agg(F.collect_set("at").alias("ats")).withColumn("votes", F.size("ats")))
 
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along), F.lit(DRIFT + 1)) > DRIFT)
     merged = (votes.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(along))
               .groupBy(*text_key, *template_key, "run")
-              .agg(F.least(F.sum("votes") / F.col("size"), F.lit(1.0)).alias("share"),
-                   F.min("diagonal").alias("begins")))
+              .agg(F.max_by("diagonal", F.struct("votes", -F.col("diagonal"))).alias("begins"),
+                   F.collect_list(F.struct("diagonal", "ats")).alias("diagonals"))
+              .withColumn("share", _pairs_in_order("diagonals", "begins") / F.col("size")))
     whole = (F.col("template") >= 0) & F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") >= NOTICE_SHARE)
     phrase = whole & F.col("base")
     labels = lambda found: F.array_sort(F.collect_set(F.when(found, F.col("label"))))

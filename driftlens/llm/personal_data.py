@@ -24,13 +24,16 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 """What each kind looks like, in the order in which kinds are listed."""
-IDENTIFIER = r"(?<![^\s\"'<>()\[\]{},;])(?=[^\s\"'<>()\[\]{},;]{0,60}[0-9])[^\s\"'<>()\[\]{},;]{6,}+"
-"""What may be an identifier in a context that tells so: longer words with a digit near the start."""
+IDENTIFIER = r"(?<![^\s\"'<>()\[\]{},;])(?=[^\s\"'<>()\[\]{},;0-9]*+[0-9])[^\s\"'<>()\[\]{},;]{6,}+"
+"""What may be an identifier in a context that tells so: longer words with a digit."""
+CONTEXT_REVERSED = r"^[\s:=#\"']{1,5}\p{L}++"
+"""The word before an identifier and the marks between them, read backwards from the identifier."""
 ROUNDS = 3
 MIN_SUPPORT = 5
 """Different identifiers that a context needs before it counts."""
 MIN_CONFIDENCE = 0.5
 LEARNED = "id"
+_FOUND = "array<struct<kind: string, gap: bigint, hit: string, context: string>>"
 
 
 def _digits(hit: Column) -> Column:
@@ -52,13 +55,13 @@ def _is_valid(kind: Column, hit: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, pattern: str, needs: Column) -> Column:
-    """Each match of a pattern, with the lengths that give its position and the text before it."""
+    """Each match of a pattern, with the lengths that give its position and its context."""
     gaps = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     entries = F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("hit")), lambda x: F.struct(
         F.lit(kind).alias("kind"), F.length(x["gap"]).cast("bigint").alias("gap"), x["hit"].alias("hit"),
-        F.right(x["gap"], F.lit(40)).alias("before")))
-    empty = F.array().cast("array<struct<kind: string, gap: bigint, hit: string, before: string>>")
+        F.lower(F.reverse(F.regexp_extract(F.reverse(x["gap"]), CONTEXT_REVERSED, 0))).alias("context")))
+    empty = F.array().cast(_FOUND)
     return F.when(needs, F.filter(entries, lambda x: x["hit"].isNotNull())).otherwise(empty)
 
 
@@ -93,16 +96,16 @@ def find_personal_data(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "
     digit = body.rlike("[0-9]")
     needs = {"email": body.contains("@"), "phone": body.contains("+")}
     kinds = {**PATTERNS, LEARNED: IDENTIFIER}
-    found = F.concat(*[_matches(body, kind, pattern, needs.get(kind, digit)) for kind, pattern in kinds.items()])
+    text_itself = F.array(F.struct(*[F.lit(None)] * 4)).cast(_FOUND)  # so that each text keeps a row, whatever is dropped
+    found = F.concat(text_itself, *[_matches(body, kind, pattern, needs.get(kind, digit)) for kind, pattern in kinds.items()])
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc"), found.alias("found"))
     order = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind"))
     upto = Window.partitionBy("row", "kind").orderBy("place")
     finds = materialize(
-        rows.select("row", "doc", F.posexplode_outer("found").alias("place", "find")).select("row", "doc", "place", "find.*")
+        rows.select("row", "doc", F.posexplode("found").alias("place", "find")).select("row", "doc", "place", "find.*")
         .withColumn("end", F.sum(F.col("gap") + F.length("hit")).over(upto))
         .where(F.col("kind").isNull() | _is_valid(F.col("kind"), F.col("hit")))
-        .select("row", "doc", "kind", "hit", (F.col("end") - F.length("hit")).alias("start"), "end", order.alias("rank"),
-                F.lower(F.regexp_extract("before", r"(\p{L}+[\s:=#\"']{1,5})$", 1)).alias("context")))
+        .select("row", "doc", "kind", "hit", (F.col("end") - F.length("hit")).alias("start"), "end", order.alias("rank"), "context"))
     known = finds.join(_contexts(finds.where("kind is not null")).withColumn("known", F.lit(True)), "context", "left")
     span = F.struct("start", "rank", "kind", "end")
     base = F.array_sort(F.collect_list(F.when(F.col("kind") != LEARNED, span)))
