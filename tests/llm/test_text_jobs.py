@@ -125,6 +125,41 @@ def test_similar_lines_meet_among_many_that_share_a_passage(spark):
     assert [r.n_dropped for r in line_dedup.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [0] * 60 + [1] * 60
 
 
+def test_near_copies_of_lines_that_longer_ones_contain(spark):
+    texts, draw = [], random.Random(15)
+    for i in range(60):
+        line = prose(500 + i, 40)
+        longer = [" ".join([*line, *prose(1000 * i + j, 30)]) for j in range(30)]
+        texts += [" ".join(line), " ".join([*line[:20], line[20] + "#", *line[21:]]), *longer]
+    shuffled = draw.sample(range(len(texts)), len(texts))
+    found = {r.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(documents(spark, [texts[i] for i in shuffled])).collect()}
+    dropped = {shuffled[i] for i, n in found.items() if n}
+    assert len(dropped) >= 57 and all(i % 32 < 2 for i in dropped)  # one of each pair, and no longer line
+
+
+def test_similar_lines_against_brute_force(spark):
+    draw, lines = random.Random(16), []
+    for i in range(300):
+        line = " ".join(prose(3000 + i, draw.randrange(4, 60))) if i % 3 else "".join(draw.choices("天地玄黄宇宙洪荒日月盈昃", k=draw.randrange(20, 90)))
+        lines.append(line)
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(line))
+            line = line[:at] + draw.choice("xyz ") + line[at + draw.randrange(3):]
+            lines.append(line)
+    lines = sorted({line for line in lines if len(line) >= 20})
+    shingles = [{line.lower()[i: i + 5] for i in range(len(line) - 4)} for line in lines]
+    links = [(i, j) for i in range(len(lines)) for j in range(i) if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j])]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    table = line_dedup._lines(docs, "doc_id", "text")
+    key = {r.doc: r.key for r in table.collect()}
+    group = {r.node: r.component for r in line_dedup.similar_lines(table, line_dedup._distinct_lines(table), 0.8).collect()}
+    met = sum(group.get(key[i], i) == group.get(key[j], -j) for i, j in links)
+    assert len(links) > 200 and met >= 0.95 * len(links)
+    graph = components.components(spark.createDataFrame([(key[i], key[j]) for i, j in links], "a long, b long"))
+    whole = {r.node: r.component for r in graph.collect()}
+    assert all(whole[node] == whole[component] for node, component in group.items())  # and no line in a wrong group
+
+
 def test_tokens_and_windows_match_the_tokenizer(spark):
     definition = jobs.tokenizer_text()
     tokenizer = Tokenizer.from_str(definition)
