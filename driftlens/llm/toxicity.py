@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from driftlens.llm.arrow_columns import with_text_columns
 
+PART_BYTES = 1_000_000
+"""Texts are scored in parts of about this size, so that a task holds few of them at a time."""
 SAMPLE = 20_000
 """Labelled documents that the lexicon and the weights are learned from, at most."""
 MIN_EVIDENCE = 40.0
@@ -270,4 +272,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text",
             finders.append(Finder(model.trie))
         return [pa.array(np.array([model.score(finders[0].finds(x or "")) for x in texts.to_pylist()], float))]
 
-    return with_text_columns(docs, text, "score double", score, keep)
+    return with_text_columns(docs, text, "score double", score, keep, PART_BYTES)
