@@ -1,28 +1,23 @@
 """Same-class k nearest neighbours by Euclidean distance on raw features.
 
-Exact search without comparing all pairs of a class:
-
-1. Exact copies of a feature vector are collapsed to one *vector* with a
-   multiplicity and its k+1 smallest names (a two-stage, salted top-k, so a
-   hot vector holding many copies never lands whole in one task).
-2. Vectors are projected on one direction ``w`` (unit length, so projected
-   gaps never exceed true distances) and cut into ranges of roughly equal
-   size per class.  Within a range, the ``window`` nearest vectors in
-   projection order on each side are candidates; the distance at which their
-   multiplicities reach k bounds the true k-th neighbour distance ``b``.
-3. Verification is a band join: every vector within ``b`` (and an allowance
-   for rounding) of the query in projection is fetched through fixed-width cells of the projection axis,
-   and candidates farther than ``b`` are dropped.  This set provably holds
-   all true neighbours; ranking by (distance, name) then gives the result.
-
-The approximate search stops after step 2, taking candidates from several
-projections, and ranks only those.
+Neither search compares all pairs of a class:
+
+1. Exact copies of a feature vector are collapsed to one *vector* with its k+1
+   smallest names (a two-stage, salted top-k, so a hot vector holding many
+   copies never lands whole in one task).
+2. Vectors are sorted along a space-filling curve (Z-order), which keeps points
+   close that are close in all features.  The vectors next to each one on the
+   curve are its candidates.  Points on two sides of a large cell's border lie
+   far apart on the curve, so this is repeated on shifted copies of the grid.
+
+The approximate search ranks these candidates.  The exact search takes the
+distance ``b`` of the k-th best one as a bound and fetches every vector within
+``b`` through a grid: a query uses cells at least twice as wide as its reach,
+so it looks into at most two cells per axis, and dense regions get small cells.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,117 +25,120 @@ from driftlens import FEATURES
 from driftlens.sources.scratch import materialize
 
 WINDOW = 8
-RANGE_TARGET = 512
+SHIFTS = (0.0, 0.337, 0.719)
+"""Offsets of the curve's grid, as shares of the widest feature's extent."""
+CURVE_BITS = 48
+RANGE_VECTORS = 200_000
+"""Vectors that one task sorts, about."""
+GRID_AXES = 3
 NAME_SALTS = 32
 
 
-def _dist(a: str, b: str, features) -> Column:
-    return F.sqrt(sum((F.col(f"{a}.{f}") - F.col(f"{b}.{f}")) ** 2 for f in features))
+def _distance(a: Column, b: Column, features) -> Column:
+    return F.sqrt(sum((a[f] - b[f]) ** 2 for f in features))
 
 
 def _vectors(points: DataFrame, label: str, name: str, features, keep: int) -> DataFrame:
-    """Distinct (label, feature vector) with multiplicity and its ``keep`` smallest names."""
-    vec = F.struct(*[F.col(f) for f in features]).alias("v")
+    """Distinct (label, feature vector) with its ``keep`` smallest names."""
+    # Adding zero turns -0.0 into 0.0, which are one value.
+    vec = F.struct(*[(F.col(f) + F.lit(0.0)).alias(f) for f in features]).alias("v")
     salted = points.select(label, name, vec, (F.abs(F.xxhash64(name)) % NAME_SALTS).alias("_s"))
     w1 = Window.partitionBy(label, "v", "_s").orderBy(name)
     first = salted.withColumn("_rn", F.row_number().over(w1)).where(F.col("_rn") <= keep)
-    counts = salted.groupBy(label, "v").agg(F.count(F.lit(1)).alias("mult"))
-    names = first.groupBy(label, "v").agg(
-        F.slice(F.array_sort(F.collect_list(name)), 1, keep).alias("names")
-    )
-    return counts.join(names, [label, "v"])
-
+    return first.groupBy(label, "v").agg(F.slice(F.sort_array(F.collect_list(name)), 1, keep).alias("names"))
 
-def _projection(points: DataFrame, features) -> list[float]:
-    """Unit direction weighting each feature by its spread (a four-number summary)."""
-    row = points.agg(*[F.stddev_pop(f).alias(f) for f in features]).collect()[0]
-    w = [float(row[f] or 0.0) for f in features]
-    norm = math.sqrt(sum(x * x for x in w)) or 1.0
-    w = [x / norm for x in w] if norm else [1.0] + [0.0] * (len(features) - 1)
-    return w
 
+def _extents(vecs: DataFrame, features) -> tuple[dict[str, float], dict[str, float], int]:
+    """Each feature's minimum and extent, and the number of vectors."""
+    row = vecs.agg(F.count(F.lit(1)).alias("n"), *[fn(f"v.{f}").alias(f"{side} {f}") for f in features
+                                                   for side, fn in (("lo", F.min), ("hi", F.max))]).first()
+    lows = {f: row[f"lo {f}"] or 0.0 for f in features}
+    return lows, {f: (row[f"hi {f}"] or 0.0) - lows[f] for f in features}, row["n"]
 
-def _proj(w: list[float], features) -> Column:
-    return sum(F.lit(wi) * F.col(f"v.{f}") for wi, f in zip(w, features))
 
+def _curve_position(features, lows: dict[str, float], extent: float, shift: float) -> Column:
+    """Place of ``v`` on the Z-order curve: one number per level of the grid, coarsest first.
 
-def _ranges(vecs: DataFrame, label: str) -> DataFrame:
-    """Per class, projection cut points so that ranges hold about RANGE_TARGET vectors."""
-    probs = [i / 256 for i in range(1, 256)]
-    per = vecs.groupBy(label).agg(
-        F.count(F.lit(1)).alias("nv"), F.percentile_approx("p", probs, 10_000).alias("q")
-    )
-    r = F.least(F.lit(256), F.greatest(F.lit(1), (F.col("nv") / F.lit(RANGE_TARGET)).cast("int")))
-    cuts = F.when(r > 1, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(r - 1, F.lit(1))),
-        lambda i: F.element_at("q", (i * F.lit(256) / r).cast("int")),
-    ))).otherwise(F.array().cast("array<double>"))
-    # One row per class: small.
-    return per.select(label, cuts.alias("cuts"))
-
-
-def _candidates(vecs: DataFrame, label: str, features, window: int) -> DataFrame:
-    """(label, v, c): up to ``2 * window`` projection neighbours of each vector, itself included."""
-    rng = _ranges(vecs, label)
-    ranged = vecs.join(F.broadcast(rng), label).withColumn(
-        "r", F.size(F.filter("cuts", lambda c: c <= F.col("p")))
-    ).drop("cuts")
-    w = Window.partitionBy(label, "r").orderBy("p", "v")
-    near = [F.struct(F.col("v").alias("v"), F.col("mult").alias("mult"), F.col("names").alias("names"))]
-    for i in range(1, window + 1):
-        for fn in (F.lag, F.lead):
-            near.append(F.struct(
-                fn("v", i).over(w).alias("v"), fn("mult", i).over(w).alias("mult"),
-                fn("names", i).over(w).alias("names"),
-            ))
-    cand = ranged.select(label, "v", "p", "mult", F.array(*near).alias("cs"))
-    return cand.select(label, "v", "p", "mult", F.explode("cs").alias("c")).where(F.col("c.v").isNotNull())
-
-
-def _bound(cand: DataFrame, label: str, features, k: int) -> DataFrame:
-    """Per vector, a distance within which at least k other points lie."""
-    d = _dist("v", "c.v", features)
-    own = F.col("mult") - 1
-    others = F.when(F.col("c.v") == F.col("v"), own).otherwise(F.col("c.mult"))
-    per = cand.select(label, "v", "p", "mult", F.struct(d.alias("d"), others.alias("m")).alias("e"))
-    agg = per.groupBy(label, "v", "p", "mult").agg(F.array_sort(F.collect_list("e")).alias("es"))
-    # Smallest distance at which the running multiplicity reaches k.
-    reach = F.aggregate(
-        "es", F.struct(F.lit(0).cast("long").alias("cum"), F.lit(None).cast("double").alias("b")),
-        lambda acc, e: F.struct(
-            (acc["cum"] + e["m"]).alias("cum"),
-            F.when(acc["b"].isNull() & (acc["cum"] + e["m"] >= k), e["d"]).otherwise(acc["b"]).alias("b"),
-        ),
-    )
-    # Should the candidates fall short of k points, search the whole class for
-    # that vector (a huge bound keeps the result exact).
-    return agg.select(label, "v", "p", "mult", F.coalesce(reach["b"], F.lit(2.0 ** 59)).alias("b"))
-
+    At each level the number tells in which half of the cell the vector lies, one bit per feature.
+    """
+    cells = F.struct(*[
+        (((F.col(f"v.{f}") - lows[f]) / extent + shift) * 2.0 ** (CURVE_BITS - 1)).cast("long").alias(f) for f in features
+    ])
+    levels = F.sequence(F.lit(CURVE_BITS - 1), F.lit(0), F.lit(-1))
+    return F.transform(levels, lambda level: sum(
+        F.getbit(cells[f], level).cast("int") * 2 ** i for i, f in enumerate(features)).cast("smallint"))
 
-def _empty(points: DataFrame) -> DataFrame:
-    return points.sparkSession.createDataFrame(
-        [], "image_name string, neighbor_rank bigint, neighbor_name string, distance double")
 
+def _nearest_on_curves(vecs: DataFrame, label: str, features, keep: int, window: int) -> DataFrame:
+    """``(label, v, top)``: the ``keep`` nearest of each vector's candidates as (distance d, name n), itself included.
 
-def _level(b: Column) -> Column:
-    """Smallest power-of-two exponent with 2^lvl >= b, clamped to [-40, 60]."""
-    raw = F.ceil(F.log2(F.greatest(b, F.lit(2.0 ** -40))))
-    return F.least(F.greatest(raw, F.lit(-40)), F.lit(60)).cast("int")
-
-
-def _rank_names(pairs: DataFrame, points: DataFrame, label: str, name: str, k: int) -> DataFrame:
-    """From (label, v, d, names of a candidate vector) to each point's k nearest (distance, name)."""
-    ent = pairs.select(label, "v", F.explode(F.transform(
-        "names", lambda nm: F.struct(F.col("d").alias("d"), nm.alias("n"))
-    )).alias("e"))
-    wv = Window.partitionBy(label, "v").orderBy(F.col("e.d"), F.col("e.n"))
-    top = ent.withColumn("_rn", F.row_number().over(wv)).where(F.col("_rn") <= k + 1) \
-        .groupBy(label, "v").agg(F.array_sort(F.collect_list("e")).alias("top"))
-    vec = F.struct(*[F.col(f) for f in points.columns if f not in (label, name)]).alias("v")
-    pts = points.select(label, name, vec)
-    joined = pts.join(top, [label, "v"])
-    mine = F.slice(F.filter("top", lambda e: e["n"] != F.col(name)), 1, k)
-    return joined.select(name, F.posexplode(mine).alias("pos", "e")).select(
+    ``top`` is shorter only in classes of fewer points.
+    """
+    lows, extents, n = _extents(vecs, features)
+    extent = max(extents.values()) or 1.0
+    positions = [F.struct(F.lit(i).alias("curve"), _curve_position(features, lows, extent, shift).alias("z"))
+                 for i, shift in enumerate(SHIFTS)]
+    placed = vecs.select("*", F.inline(F.array(*positions)))
+    ranges = len(SHIFTS) * n // RANGE_VECTORS
+    if ranges > 1:
+        placed = placed.repartitionByRange(ranges, label, "curve", "z").withColumn("part", F.spark_partition_id())
+    else:
+        placed = placed.withColumn("part", F.lit(0))
+    along = Window.partitionBy(label, "curve", "part").orderBy("z", "v")
+    near = F.collect_list(F.struct("v", "names")).over(along.rowsBetween(-window, window))
+    placed = materialize(placed.select(label, "curve", "part", "v", "names", near.alias("near"),
+                                       F.row_number().over(along).alias("place")))
+    # A class's part of a range may hold too few vectors: a few of the class serve everywhere.
+    some = placed.where((F.col("curve") == 0) & (F.col("place") <= keep)).select(
+        label, F.struct("v", "names").alias("one"),
+        F.row_number().over(Window.partitionBy(label).orderBy("part", "place")).alias("rank"))
+    some = some.where(F.col("rank") <= keep).groupBy(label).agg(F.collect_list("one").alias("some"))
+    mine = F.col("v")
+    enough = F.when(F.size("near") >= keep, F.col("near")).otherwise(F.array_union("near", "some"))
+    ranked = F.sort_array(F.transform(enough, lambda c: F.struct(
+        _distance(mine, c["v"], features).alias("d"), c["names"].alias("names"))))
+    # One row per class.
+    found = placed.join(F.broadcast(some), label).select(label, "v", F.slice(ranked, 1, keep).alias("best"))
+    entries = F.flatten(F.transform(F.flatten(F.collect_list("best")), lambda c: F.transform(
+        c["names"], lambda name: F.struct(c["d"].alias("d"), name.alias("n")))))
+    return found.groupBy(label, "v").agg(F.slice(F.sort_array(F.array_distinct(entries)), 1, keep).alias("top"))
+
+
+def _within(vecs: DataFrame, bounds: DataFrame, label: str, features, axes) -> DataFrame:
+    """``(label, v, d, names)`` of every vector within distance ``b`` of each vector of ``bounds``."""
+    size = sum(F.abs(F.col(f"v.{f}")) for f in features)
+    # Sums are rounded in proportion to the features, so the reach is a little wider than b.
+    reach = F.least(F.col("b") * (1 + 1e-9) + size * 1e-12, F.lit(1e300))
+    level = F.ceil(F.log2(F.greatest(2 * reach, F.lit(2.0 ** -40)))).cast("int")
+    queries = materialize(bounds.withColumn("reach", reach).withColumn("level", level))
+    # At most some 1,000 levels per class, in practice a few dozen.
+    levels = queries.groupBy(label).agg(F.collect_set("level").alias("levels"))
+    data = vecs.join(F.broadcast(levels), label).select(label, F.col("v").alias("u"), "names",
+                                                        F.explode("levels").alias("level"))
+    width = F.pow(F.lit(2.0), F.col("level"))
+    for i, f in enumerate(axes):
+        low, high = [F.floor((F.col(f"v.{f}") + side * F.col("reach")) / width) for side in (-1, 1)]
+        queries = queries.withColumn(f"cell{i}", F.explode(F.array_distinct(F.array(low, high))))
+        data = data.withColumn(f"cell{i}", F.floor(F.col(f"u.{f}") / width))
+    pairs = queries.join(data, [label, "level", *[f"cell{i}" for i in range(len(axes))]])
+    d = _distance(F.col("v"), F.col("u"), features)
+    return pairs.where(d <= F.col("b")).select(label, "v", d.alias("d"), "names")
+
+
+def _top_names(pairs: DataFrame, label: str, keep: int) -> DataFrame:
+    """``(label, v, top)`` from each vector's neighbours and their names."""
+    entries = pairs.select(label, "v", "d", F.explode("names").alias("n"))
+    by_distance = Window.partitionBy(label, "v").orderBy("d", "n")
+    return entries.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= keep) \
+        .groupBy(label, "v").agg(F.sort_array(F.collect_list(F.struct("d", "n"))).alias("top"))
+
+
+def _per_point(top: DataFrame, points: DataFrame, label: str, name: str, features, k: int) -> DataFrame:
+    """Each point's ``k`` nearest others, from the ``k + 1`` nearest points of its vector."""
+    vec = F.struct(*[(F.col(f) + F.lit(0.0)).alias(f) for f in features]).alias("v")
+    others = F.slice(F.filter("top", lambda e: e["n"] != F.col(name)), 1, k)
+    found = points.select(label, name, vec).join(top, [label, "v"])
+    return found.select(name, F.posexplode(others).alias("pos", "e")).select(
         F.col(name).alias("image_name"),
         (F.col("pos") + 1).cast("long").alias("neighbor_rank"),
         F.col("e.n").alias("neighbor_name"),
@@ -148,6 +146,11 @@ def _rank_names(pairs: DataFrame, points: DataFrame, label: str, name: str, k: i
     )
 
 
+def _empty(points: DataFrame) -> DataFrame:
+    return points.sparkSession.createDataFrame(
+        [], "image_name string, neighbor_rank bigint, neighbor_name string, distance double")
+
+
 def class_knn(points: DataFrame, k: int, label: str = "label", name: str = "image_name",
               features=FEATURES, window: int = WINDOW) -> DataFrame:
     """Exact k nearest same-class neighbours of every point; ties by name.
@@ -156,63 +159,26 @@ def class_knn(points: DataFrame, k: int, label: str = "label", name: str = "imag
     Returns ``(image_name, neighbor_rank, neighbor_name, distance)``.
     """
     features = list(features)
-    points = points.select(name, label, *features)
     if k < 1:
         return _empty(points)
-    w = _projection(points, features)
-    vecs = materialize(_vectors(points, label, name, features, k + 1).withColumn("p", _proj(w, features)))
-    cand = _candidates(vecs, label, features, window)
-    # Projected gaps are rounded in proportion to the features, so the band is a little wider than b.
-    size = sum(F.abs(F.col(f"v.{f}")) for f in features)
-    bounds = materialize(_bound(cand, label, features, k)
-                         .withColumn("reach", F.col("b") * (1 + 1e-9) + size * 1e-12)
-                         .withColumn("lvl", _level(F.col("reach"))))
-    # Multi-resolution cells on the projection axis: a query
-    # uses cells of width 2^lvl >= reach, so its band touches at most three cells
-    # and dense regions (small bounds) get fine cells.  Data vectors are
-    # indexed at every level some query of their class uses (a small set).
-    levels = bounds.groupBy(label).agg(F.array_sort(F.collect_set("lvl")).alias("lvls"))
-    width = F.pow(F.lit(2.0), F.col("lvl"))
-    q = bounds.select(
-        label, "v", "p", "b", "reach", "lvl",
-        F.explode(F.sequence(F.floor((F.col("p") - F.col("reach")) / width).cast("long"),
-                             F.floor((F.col("p") + F.col("reach")) / width).cast("long"))).alias("cell"),
-    )
-    data = vecs.join(F.broadcast(levels), label).select(
-        label, F.col("v").alias("u"), F.col("p").alias("pu"), "names", F.explode("lvls").alias("lvl"),
-    ).withColumn("cell", F.floor(F.col("pu") / width).cast("long"))
-    pairs = q.join(data, [label, "lvl", "cell"]).where(F.abs(F.col("pu") - F.col("p")) <= F.col("reach"))
-    pairs = pairs.withColumn("d", _dist("v", "u", features)).where(F.col("d") <= F.col("b"))
-    return _rank_names(pairs.select(label, "v", "d", "names"), points, label, name, k)
+    vecs = materialize(_vectors(points, label, name, features, k + 1))
+    near = _nearest_on_curves(vecs, label, features, k + 1, window)
+    bounds = near.select(label, "v", F.element_at("top", -1)["d"].alias("b"))
+    extents = _extents(vecs, features)[1]
+    axes = sorted(features, key=extents.get, reverse=True)[:GRID_AXES]
+    top = _top_names(_within(vecs, bounds, label, features, axes), label, k + 1)
+    return _per_point(top, points, label, name, features, k)
 
 
 def class_knn_approx(points: DataFrame, k: int, label: str = "label", name: str = "image_name",
-                     features=FEATURES, window: int = WINDOW, projections: int = 3, seed: int = 42) -> DataFrame:
-    """Approximate k nearest same-class neighbours from projection-order candidates.
+                     features=FEATURES, window: int = WINDOW) -> DataFrame:
+    """Approximate k nearest same-class neighbours: the best of those next to each point on the curves.
 
-    Candidates are the ``window`` nearest vectors on each side in the order of
-    several projections (the spread-weighted one plus seeded random ones);
-    only candidates are compared, so the work is linear in the class size.
-    Every returned distance is exact; only recall is traded.
+    The work is that of sorting the class.  Every returned distance is exact; only recall is traded.
     """
-    import random as _random
-
     features = list(features)
-    points = points.select(name, label, *features)
     if k < 1:
         return _empty(points)
-    base_w = _projection(points, features)
-    rnd = _random.Random(seed)
-    dirs = [base_w]
-    for _ in range(projections - 1):
-        v = [rnd.gauss(0, 1) * s for s in base_w]
-        nv = math.sqrt(sum(x * x for x in v)) or 1.0
-        dirs.append([x / nv for x in v])
     vecs = materialize(_vectors(points, label, name, features, k + 1))
-    cands = None
-    for w in dirs:
-        c = _candidates(vecs.withColumn("p", _proj(w, features)), label, features, window)
-        c = c.select(label, "v", F.col("c.v").alias("u"), F.col("c.names").alias("names"))
-        cands = c if cands is None else cands.unionByName(c)
-    pairs = cands.dropDuplicates([label, "v", "u"]).withColumn("d", _dist("v", "u", features))
-    return _rank_names(pairs.select(label, "v", "d", "names"), points, label, name, k)
+    top = _nearest_on_curves(vecs, label, features, k + 1, window)
+    return _per_point(top, points, label, name, features, k)

@@ -137,6 +137,30 @@ def test_class_knn_approx_recall(spark):
     assert total == 3 * len(rows) and hits / total >= 0.9
 
 
+def test_class_knn_in_large_classes(spark, monkeypatch):
+    # The small range splits classes over many tasks, some with only a few of their vectors.
+    monkeypatch.setattr(neighbors, "RANGE_VECTORS", 700)
+    rng = np.random.default_rng(8)
+    rows, kth = [], {}
+    for label, n in (("small", 1500), ("large", 15000), ("few", 4)):
+        contrast = rng.gamma(3.0, 10.0, n)
+        x = np.column_stack([rng.uniform(0, 255, n), contrast, rng.lognormal(5, 1.5, n), contrast ** 2])
+        x[: n // 20] = 0.0
+        names = [f"{label}{i:05d}" for i in range(n)]
+        rows += [(name, label, *map(float, v)) for name, v in zip(names, x)]
+        for i in range(n):
+            distances = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+            kth[names[i]] = np.partition(distances, 3)[3]  # the point itself is at 0
+    df = spark.createDataFrame(rows, "image_name string, label string, mean_intensity double, contrast double, "
+                                     "sharpness double, noise_level double")
+    for search, least in ((neighbors.class_knn_approx, 0.9), (neighbors.class_knn, 1.0)):
+        got = search(df, 3).collect()
+        assert len({(r["image_name"], r["neighbor_name"]) for r in got}) == 3 * len(rows)
+        for label in ("small", "large", "few"):
+            hits = [r["distance"] <= kth[r["image_name"]] * (1 + 1e-9) for r in got if r["image_name"].startswith(label)]
+            assert sum(hits) / len(hits) >= least
+
+
 def brute_knn_all(rows, name):
     me = next(x for x in rows if x[0] == name)
     return [(math.dist(me[2:], w), n2) for n2, l2, *w in rows if l2 == me[1] and n2 != name]
@@ -240,8 +264,7 @@ def test_label_shift_appends_rows_of_chosen_classes(spark):
 
 
 def test_class_knn_exact_when_candidates_fall_short(spark):
-    # One projection neighbour per side cannot reach k = 3 for distinct
-    # vectors, so the search falls back to the whole class and stays exact.
+    # One neighbour per side on each curve is fewer than k = 3.
     df, rows = seed_points(spark, (12, 9), seed=5)
     got = neighbors.class_knn(df, 3, window=1).collect()
     expected = brute_knn(rows, 3)
