@@ -7,8 +7,8 @@ Jensen-Shannon distance.  A per-column table picks one method per column from
 a baseline profile, a dataset verdict counts drifted columns, and a vote of
 three layers decides on retraining.
 
-All detectors read one shared table of per-value counts, so each input table
-is scanned once however many detectors run.  Per column, NULL, NaN and
+Detectors that run together read one shared table of per-value counts, so each
+input table is scanned once; the histogram and PSI alone need no such table.  Per column, NULL, NaN and
 infinite values are dropped and counted in ``n_dropped``; if a side keeps no
 value the scores are NULL, the flag false and ``status`` is
 ``insufficient_data``.
@@ -107,12 +107,7 @@ class NumericComparison:
         return self.table().select("feature", "n", "m", _if_ok(F.col("psi")).alias("psi"), "status", "n_dropped")
 
     def psi_severity(self) -> DataFrame:
-        return self.psi().select(
-            "feature", "n", "m", "psi",
-            severity(F.col("psi")).alias("severity"),
-            F.coalesce(F.col("psi") > F.lit(PSI_CRITICAL), F.lit(False)).alias("drift_detected"),
-            "status", "n_dropped",
-        )
+        return graded(self.psi())
 
     def wasserstein(self, threshold: float = WASSERSTEIN_THRESHOLD) -> DataFrame:
         w = _if_ok(F.col("wasserstein"))
@@ -169,8 +164,20 @@ def severity(psi: Column) -> Column:
     )
 
 
+def graded(psi: DataFrame) -> DataFrame:
+    """PSI scores with their severity; only critical ones count as drift."""
+    return psi.select(
+        "feature", "n", "m", "psi",
+        severity(F.col("psi")).alias("severity"),
+        F.coalesce(F.col("psi") > F.lit(PSI_CRITICAL), F.lit(False)).alias("drift_detected"),
+        "status", "n_dropped",
+    )
+
+
 def shared_histogram(base: DataFrame, cur: DataFrame, features=FEATURES, bins: int = 10) -> DataFrame:
-    return NumericComparison(base, cur, features, bins=bins).histogram()
+    """Equal-width bin counts of both tables, from one pass for the ranges and one for the bins."""
+    values = ecdf.single_values(base, cur, features)
+    return ecdf.histogram(ecdf.kept(values), ecdf.side_ranges(values, features), bins)
 
 
 def ks_test(base: DataFrame, cur: DataFrame, features=FEATURES, alpha: float = KS_ALPHA) -> DataFrame:
@@ -178,11 +185,16 @@ def ks_test(base: DataFrame, cur: DataFrame, features=FEATURES, alpha: float = K
 
 
 def psi(base: DataFrame, cur: DataFrame, features=FEATURES, bins: int = 10) -> DataFrame:
-    return NumericComparison(base, cur, features, bins=bins).psi()
+    """Population Stability Index per feature, from the bins of ``shared_histogram`` alone."""
+    values = ecdf.single_values(base, cur, features)
+    ranges = ecdf.side_ranges(values, features).withColumn("status", _status(F.col("n"), F.col("m")))
+    scores = ecdf.psi_from_histogram(ecdf.histogram(ecdf.kept(values), ranges, bins), ranges)
+    return merge_small([ranges, scores], "feature").select(
+        "feature", "n", "m", _if_ok(F.col("psi")).alias("psi"), "status", "n_dropped")
 
 
 def psi_severity(base: DataFrame, cur: DataFrame, features=FEATURES, bins: int = 10) -> DataFrame:
-    return NumericComparison(base, cur, features, bins=bins).psi_severity()
+    return graded(psi(base, cur, features, bins))
 
 
 def wasserstein(base: DataFrame, cur: DataFrame, features=FEATURES) -> DataFrame:

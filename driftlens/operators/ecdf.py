@@ -13,6 +13,9 @@ every numeric detector works from those counts:
   features x ranges rows and broadcast back; the row-level window then runs
   within ``(feature, range)``.
 * PSI needs equal-width bins over the joint range, read off the same counts.
+
+Where only the bins are wanted, ``single_values`` gives every value a count of
+one instead: ranges and bins are then two small aggregates of the tables.
 """
 
 from __future__ import annotations
@@ -57,6 +60,27 @@ def all_value_counts(base: DataFrame, cur: DataFrame, features) -> DataFrame:
     return materialize(counts)
 
 
+def single_values(base: DataFrame, cur: DataFrame, features) -> DataFrame:
+    """``(feature, x, cb, cc)`` with a row for every value of the tables; nothing is shuffled."""
+    return long_values(base, cur, features).select(
+        "feature", "x", (F.col("side") == BASE).cast("int").alias("cb"), (F.col("side") == CUR).cast("int").alias("cc"))
+
+
+def side_ranges(counts: DataFrame, features) -> DataFrame:
+    """Per feature: kept counts n and m, n_dropped and the joint lo and hi; a local table."""
+    fin = is_finite("x")
+    found = counts.groupBy("feature").agg(
+        F.sum(F.when(fin, F.col("cb")).otherwise(0)).alias("n"),
+        F.sum(F.when(fin, F.col("cc")).otherwise(0)).alias("m"),
+        F.sum(F.when(fin, 0).otherwise(F.col("cb") + F.col("cc"))).alias("n_dropped"),
+        F.min(F.when(fin, F.col("x"))).alias("lo"),
+        F.max(F.when(fin, F.col("x"))).alias("hi"),
+    )
+    rows = {r["feature"]: r for r in found.collect()}  # one row per feature
+    data = [tuple(rows.get(f, (f, 0, 0, 0, None, None))) for f in features]
+    return counts.sparkSession.createDataFrame(data, "feature string, n long, m long, n_dropped long, lo double, hi double")
+
+
 def segment_value_counts(base: DataFrame, cur: DataFrame, segment: str, features) -> DataFrame:
     """Per-value counts keyed by ``<segment value>|<feature>`` instead of feature.
 

@@ -1,6 +1,7 @@
 """Drift detectors on hand-worked inputs and against NumPy brute force."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -172,3 +173,26 @@ def test_proportion_z_uses_share_of_true(spark):
     c = spark.createDataFrame([(True,)] * 10 + [(False,)] * 30, "ir_mode boolean")
     r = drift.proportion_z_test(b, c).first()
     assert r["share_base"] == 0.0 and r["share_cur"] == 0.25 and r["z"] > 0
+
+
+def test_histogram_and_psi_alone_equal_those_of_the_shared_counts(spark):
+    rng = np.random.default_rng(12)
+
+    def table(n, shift):
+        x = np.round(rng.lognormal(1 + shift, 1, n), 2)
+        odd = [None, float("nan"), float("inf"), -0.0, 0.0]
+        return spark.createDataFrame([(v, 7.0, None) for v in [*map(float, x), *odd]], "a double, b double, c double")
+
+    base, cur, features = table(400, 0), table(300, 0.4), ["a", "b", "c"]
+    together = drift.NumericComparison(base, cur, features)
+    alone = drift.shared_histogram(base, cur, features)
+    assert sorted(alone.collect()) == sorted(together.histogram().collect())
+    for mine, other in zip(drift.psi_severity(base, cur, features).collect(), together.psi_severity().collect()):
+        # Column c has no values, and so no score.
+        assert (mine["psi"] is None) == (other["psi"] is None) == (mine["feature"] == "c")
+        assert mine["psi"] is None or mine["psi"] == pytest.approx(other["psi"], rel=1e-12)
+        assert (mine[:3], mine[4:]) == (other[:3], other[4:])
+    # Values are never shuffled, only counts of bins.
+    plan = alone._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not any("x#" in key for key in keys)
