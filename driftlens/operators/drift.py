@@ -145,11 +145,10 @@ def segment_drift_scores(base: DataFrame, cur: DataFrame, segment: str, features
     counts = ecdf.segment_value_counts(base, cur, segment, features)
     keys = sorted(r["feature"] for r in counts.select("feature").distinct().collect())  # segments x features
     scores = NumericComparison(None, None, keys, counts=counts).scores()
-    parts = F.split(F.col("feature"), r"\|")
+    parts = F.split(F.col("feature"), r"\|", 2)
+    names = F.array(*[F.lit(f) for f in features])
     return scores.select(
-        F.element_at(parts, 1).alias(segment), F.element_at(parts, 2).alias("feature_name"), "*",
-    ).drop("feature").withColumnRenamed("feature_name", "feature").select(
-        segment, "feature", "n", "m", "ks_statistic", "p_value", "ks_drift", "psi", "severity",
+        F.get(parts, 1).alias(segment), F.get(names, F.get(parts, 0).cast("int")).alias("feature"), "n", "m", "ks_statistic", "p_value", "ks_drift", "psi", "severity",
         "wasserstein_normed", "status", "n_dropped",
     )
 

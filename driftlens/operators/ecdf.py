@@ -82,7 +82,7 @@ def side_ranges(counts: DataFrame, features) -> DataFrame:
 
 
 def segment_value_counts(base: DataFrame, cur: DataFrame, segment: str, features) -> DataFrame:
-    """Per-value counts keyed by ``<segment value>|<feature>`` instead of feature.
+    """Per-value counts keyed by ``<feature's number>|<segment value>`` instead of feature; no ``|`` for a NULL segment.
 
     Every numeric detector then runs per segment unchanged.  A segment holding
     a large share of the rows is no hot spot: its values are reduced by the
@@ -91,10 +91,10 @@ def segment_value_counts(base: DataFrame, cur: DataFrame, segment: str, features
     feats = list(features)
 
     def one(df: DataFrame, side: int) -> DataFrame:
-        seg = F.coalesce(F.col(segment).cast("string"), F.lit("NULL")).alias("_seg")
-        return (df.select(F.lit(side).alias("side"), seg, *[F.col(f).cast("double").alias(f) for f in feats])
-                .unpivot(["side", "_seg"], feats, "_feat", "x")
-                .select("side", F.concat_ws("|", "_seg", "_feat").alias("feature"), "x"))
+        numbered = [F.col(f).cast("double").alias(str(i)) for i, f in enumerate(feats)]
+        return (df.select(F.lit(side).alias("side"), F.col(segment).cast("string").alias("_seg"), *numbered)
+                .unpivot(["side", "_seg"], [str(i) for i in range(len(feats))], "_feat", "x")
+                .select("side", F.concat_ws("|", "_feat", "_seg").alias("feature"), "x"))
 
     counts = one(base, BASE).unionByName(one(cur, CUR)).groupBy("feature", "x").agg(
         F.count_if(F.col("side") == BASE).alias("cb"),

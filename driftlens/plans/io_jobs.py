@@ -11,15 +11,16 @@ from driftlens.sources.scratch import work_dir
 from driftlens.sources.tables import read_table
 
 
-def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed good rows of every landing file; bad records go to a quarantine table."""
-    files = read_table(spark, data_dir, "landing_files")
-    good, bad = landing.ingest_landing(files)
-    root = work_dir(spark, "ingest")
-    landing.write_quarantine(bad, os.path.join(root, "quarantine"))
-    good_path = os.path.join(root, "frames")
-    good.write.mode("overwrite").parquet(good_path)
-    return spark.read.parquet(good_path).select(
+def ingest_landing_files(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Typed good rows of every landing file.
+
+    All records go to ``table``, by default a new folder in the shared folder, partitioned by
+    ``good``: typed rows in one part; in the other the quarantine, with each bad record's raw text.
+    """
+    table = table or os.path.join(work_dir(spark, "ingest"), "records")
+    records = landing.sorted_records(read_table(spark, data_dir, "landing_files"))
+    records.write.partitionBy("good").parquet(table)
+    return spark.read.schema(records.schema).parquet(table).where("good").select(
         "file_name", "record_no", "landed_at", *landing.FRAME_CSV_COLUMNS)
 
 
@@ -27,8 +28,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write frames to a CSV folder (replacing it) and read it back with the frames schema."""
     frames = read_table(spark, data_dir, "frames")
     path = os.path.join(work_dir(spark, "csv"), "frames")
-    csv_io.write_csv(frames, path)
-    csv_io.write_csv(frames, path, replace=True)  # this job's own folder: writing again replaces it
+    csv_io.write_csv(frames, path, replace=True)
     return csv_io.read_csv(spark, path, frames.schema)
 
 

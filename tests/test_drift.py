@@ -196,3 +196,11 @@ def test_histogram_and_psi_alone_equal_those_of_the_shared_counts(spark):
     plan = alone._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert keys and not any("x#" in key for key in keys)
+
+
+def test_segments_of_any_name_are_scored_apart(spark):
+    rows = [(segment, float(x)) for segment in ("a|b", "a", "", "NULL", None) for x in range(5)]
+    table = spark.createDataFrame(rows, "camera string, `x|y` double")
+    scores = drift.segment_drift_scores(table, table, "camera", ["x|y"]).collect()
+    assert {(r["camera"], r["feature"], r["n"], r["ks_statistic"]) for r in scores} == {
+        (segment, "x|y", 5, 0.0) for segment in ("a|b", "a", "", "NULL", None)}

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from driftlens.plans import io_jobs
 from driftlens.operators import classify
 from driftlens.sources import csv_io, history, landing, models
 from driftlens.streaming import frames as frame_streams
@@ -147,3 +148,17 @@ def test_frame_stream_profile_and_sink(spark, scratch):
         assert prof[(h, "sharpness")].mean is None
     back = frame_streams.read_sink(spark, sink, schema).collect()
     assert sorted(r.frame_id for r in back) == list(range(12))
+
+
+def test_ingest_writes_each_record_once(spark, scratch):
+    # Landing files made up for this test.
+    header = "mean_intensity,contrast,sharpness,noise_level,label\n"
+    files = [("a.csv", header + "1,2,3,4,clear\n1,n/a,3,4,blur\n1,2\n"), ("b.csv", header), ("c.csv", None)]
+    spark.createDataFrame(files, "file_name string, body string").selectExpr(
+        "file_name", "timestamp'2025-06-01' landed_at", "body").write.parquet(f"{scratch}/landing_files.parquet")
+    good = io_jobs.ingest_landing_files(spark, scratch, f"{scratch}/records").collect()
+    assert [(r["file_name"], r["record_no"], r["contrast"], r["label"]) for r in good] == [("a.csv", 1, 2.0, "clear")]
+    bad = spark.read.parquet(f"{scratch}/records").where("good = 'false'").orderBy("record_no").collect()
+    assert [(r["file_name"], r["record_no"], r["raw"]) for r in bad] == [("a.csv", 2, "1,n/a,3,4,blur"), ("a.csv", 3, "1,2")]
+    spark.read.parquet(f"{scratch}/landing_files.parquet").limit(0).write.parquet(f"{scratch}/empty/landing_files.parquet")
+    assert io_jobs.ingest_landing_files(spark, f"{scratch}/empty", f"{scratch}/no records").count() == 0
