@@ -10,7 +10,7 @@ from driftlens import FEATURES
 from driftlens.functions.columns import all_finite
 from driftlens.functions.random import uniform
 from driftlens.operators import classify
-from driftlens.sources.scratch import materialize, spread
+from driftlens.sources.scratch import materialize
 
 
 def roc_auc(scored: DataFrame, score: str = "score", positive: str = "positive") -> float | None:
@@ -54,7 +54,7 @@ def joint_drift(base: DataFrame, current: DataFrame, id_col: str = "frame_id", f
     if len(n) == 4:
         forest = classify.train_forest(rows.where(~F.col("held")), features=features, num_trees=num_trees,
                                        max_depth=max_depth, seed=seed).model
-        scored = forest.transform(spread(rows.where("held"))).select(
+        scored = classify.classify_rows(forest, rows.where("held"), ["_probability"]).select(
             vector_to_array("_probability")[1].alias("score"), (F.col("label") == "current").alias("positive"))
         auc = roc_auc(scored)
     return base.sparkSession.createDataFrame(
