@@ -162,3 +162,14 @@ def test_ingest_writes_each_record_once(spark, scratch):
     assert [(r["file_name"], r["record_no"], r["raw"]) for r in bad] == [("a.csv", 2, "1,n/a,3,4,blur"), ("a.csv", 3, "1,2")]
     spark.read.parquet(f"{scratch}/landing_files.parquet").limit(0).write.parquet(f"{scratch}/empty/landing_files.parquet")
     assert io_jobs.ingest_landing_files(spark, f"{scratch}/empty", f"{scratch}/no records").count() == 0
+
+
+def test_a_backlog_of_small_files_takes_one_batch(spark, scratch):
+    root, out, checkpoint = (os.path.join(scratch, name) for name in ("in", "out", "checkpoint"))
+    os.makedirs(root)
+    for i in range(300):  # made-up records
+        with open(os.path.join(root, f"{i}.csv"), "w") as file:
+            file.write("mean_intensity,contrast,sharpness,noise_level,label\n1,2,3,4,clear\n")
+    landing_streams.start_csv_source(spark, root, out, checkpoint).awaitTermination()
+    assert spark.read.parquet(out).count() == 300
+    assert [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()] == ["0"]
