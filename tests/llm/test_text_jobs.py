@@ -102,6 +102,25 @@ def test_groups_of_near_copies_match_brute_force(spark):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_only_similar_texts_around_a_common_passage_are_compared(spark, monkeypatch):
+    passage = " ".join(f"common{i}" for i in range(14))
+    texts = [f"{passage} a{i} b{i} c{i} d{i}" for i in range(120)]
+    texts += [f"{passage} a{i} b{i} c{i} other" for i in range(0, 120, 10)]
+    largest = []
+
+    def watched(edges):
+        groups = components.components(edges)
+        largest.append(max([r["count"] for r in groups.groupBy("component").count().collect()], default=0))
+        return groups
+
+    monkeypatch.setattr(jaccard_join, "components", watched)
+    monkeypatch.setattr(jaccard_join, "UNIT", 20)
+    found = jaccard_join.similar_groups(documents(spark, texts), size=5, threshold=0.8).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i if i < 120 else (i - 120) * 10 for i in range(132)}
+    assert largest[0] > 20  # all share blocks, yet
+    assert largest[-2] == 2  # only these are compared
+
+
 def test_repeated_lines_go(spark):
     line, near = " ".join(prose(8, 60)), " ".join(prose(8, 60)[:-1] + ["edit"])
     texts = [f"intro\n{line}", f"{line}\nintro\n{' '.join(prose(9, 30))}", f"{near}\nown line number three here", None, "", "short\n\nshort\n"]
