@@ -144,6 +144,14 @@ def test_similar_lines_meet_among_many_that_share_a_passage(spark):
     assert [r.n_dropped for r in line_dedup.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [0] * 60 + [1] * 60
 
 
+def test_similar_lines_meet_where_most_of_each_is_a_common_passage(spark):
+    passage = " ".join(prose(17, 88))
+    draw = random.Random(18)
+    own = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(12)] for _ in range(200)]
+    texts = [f"{passage} {' '.join(words)}" for words in own] + [f"{passage} {' '.join([*words[:-1], 'edit'])}" for words in own]
+    assert [r.n_dropped for r in line_dedup.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [0] * 200 + [1] * 200
+
+
 def test_near_copies_of_lines_that_longer_ones_contain(spark):
     texts, draw = [], random.Random(15)
     for i in range(60):
